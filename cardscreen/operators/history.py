@@ -196,6 +196,14 @@ def fold_history(accepted: DataFrame, days: list, load_times: list, keys: list[s
                             T.StructField("done", T.ArrayType(row_t)),
                             T.StructField("events", T.ArrayType(event_t))])
 
+    if not days:
+        history = accepted.select(
+            *keys, *values, F.lit(0).alias("deleted_flg"),
+            F.lit(None).cast("timestamp_ntz").alias("start_dttm"),
+            F.lit(None).cast("timestamp_ntz").alias("end_dttm")).limit(0)
+        changes = accepted.select(
+            "snapshot_date", *keys, *values, F.lit(None).cast("string").alias("status")).limit(0)
+        return history, changes
     per_key = accepted.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
         "snapshot_date", F.struct(*values)))).alias("_snaps"))
     day_list = F.array(*[F.struct(F.lit(d).alias("day"), F.lit(t).cast("timestamp_ntz").alias("t"))

@@ -72,7 +72,7 @@ def closing_times(ledger: DataFrame) -> DataFrame:
     A NULL id never matches a later delivery and stays open.
     """
     pairs = (ledger.where(F.col("transaction_id").isNotNull())
-             .groupBy("transaction_id", "batch_date").agg())
+             .select("transaction_id", "batch_date").distinct())
     later = Window.partitionBy("transaction_id").orderBy("batch_date").rowsBetween(1, 1)
     nxt = F.first("batch_date").over(later)
     return pairs.select(

@@ -111,6 +111,30 @@ class VersionedTable:
         self.commit(part, attempt, target, rows, max_id)
         return rows
 
+    def write_parts(self, df: DataFrame, part_col: str, max_ids: dict | None = None) -> dict:
+        """Write a frame holding several parts in one job, one directory per part.
+
+        Each part is logged separately (with its row count and, when given,
+        the largest id it holds), so each stays independently replaceable.
+        Returns the row count per part.
+        """
+        attempt = uuid.uuid4().hex
+        target = f"{self.path}/attempt={attempt}"
+        df.withColumn("_part", F.col(part_col).cast("string")).write.partitionBy("_part") \
+            .mode("errorifexists").parquet(target)
+        counts = {r["_part"]: r["count"] for r in self.spark.read.parquet(target)
+                  .groupBy(F.col("_part").cast("string").alias("_part")).count().collect()}
+        rows = []
+        for part, n in sorted(counts.items(), key=lambda kv: str(kv[0])):
+            max_id = (max_ids or {}).get(part)
+            rows.append((str(part), attempt, f"{target}/_part={part}", int(n),
+                         None if max_id is None else int(max_id), dt.datetime.now()))
+        if rows:
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._log_path)
+            self._cached_log = None
+        return counts
+
     def commit(self, part: str, attempt: str, path: str, rows: int | None, max_id: int | None) -> None:
         entry = self.spark.createDataFrame(
             [(part, attempt, path, rows, max_id, dt.datetime.now())], LOG_SCHEMA)
