@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
@@ -31,9 +31,11 @@ LADDER_SECONDS = 20 * 60
 LADDER_STEPS = 4
 
 # Row order inside a card's batch: time, then id as text; the remaining
-# columns only make the order of otherwise equal rows deterministic.
+# columns order otherwise equal rows, and ``_seq`` (a row number taken at the
+# scan) makes every window over the same rows agree on the order of
+# identical repeated lines.
 ROW_ORDER = ["transaction_date", "transaction_id", "amount", "oper_type", "oper_result",
-             "terminal"]
+             "terminal", "_seq"]
 
 SCREEN_COLUMNS = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type",
                   "oper_result", "terminal", "batch_date", "report_dt"]
@@ -188,7 +190,7 @@ def fraud_amount_ladder(txns: DataFrame, owners: DataFrame, direction: str = "ri
 def screening_rows(ledger: DataFrame) -> DataFrame:
     """Ledger rows prepared for screening: the columns the rules read and the run instant."""
     cols = [c for c in SCREEN_COLUMNS if c != "report_dt"]
-    out = ledger.select(*cols)
+    out = ledger.select(*cols, F.monotonically_increasing_id().alias("_seq"))
     if "report_dt" in ledger.columns:
         return out.withColumn("report_dt", ledger["report_dt"])
     return out.withColumn("report_dt", F.date_add("batch_date", 1).cast("timestamp_ntz"))
@@ -215,6 +217,3 @@ def sort_report(report: DataFrame) -> DataFrame:
     """Newest event first (NULL first), then by label in code-point order (NULL last)."""
     return report.orderBy(F.col("event_dt").desc_nulls_first(), F.col("event_type").asc_nulls_last())
 
-
-def ladder_condition_columns() -> list[Column]:
-    return [F.col(c) for c in ("rise_sum", "ok_sum")]
