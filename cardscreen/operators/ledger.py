@@ -99,8 +99,8 @@ def current_rows(ledger: DataFrame) -> DataFrame:
     return keyed.unionByName(ledger.where(F.col("transaction_id").isNull()))
 
 
-def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id"
-                     ) -> tuple[DataFrame, dict]:
+def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id",
+                     pinned: bool = False) -> tuple[DataFrame, dict]:
     """Number rows ``start + 1 .. start + N`` without a global sort or single task.
 
     Rows are grouped by ``order_col`` (for example the batch day) so that all
@@ -109,14 +109,16 @@ def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str
     partition, and sorted within partitions by ``order_col``; the row counts per partition and group (metadata:
     at most partitions x groups rows) give every run of rows its offset, and a
     row's id is its offset plus its position. ``start`` is the largest id
-    already handed out. Returns the numbered frame and the row count per group.
+    already handed out. ``pinned`` says that ``df`` already reads stored files
+    (whose partitions are stable), so it need not be written again. Returns
+    the numbered frame and the row count per group.
     """
     from cardscreen.plans.store import materialize
 
     spark = df.sparkSession
-    pinned = materialize(df, "ids").sortWithinPartitions(order_col)
+    stable = (df if pinned else materialize(df, "ids")).sortWithinPartitions(order_col)
     pid = F.spark_partition_id()
-    located = pinned.select(
+    located = stable.select(
         "*", pid.alias("_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_pos"))
     counts = (located.groupBy(order_col, "_pid")

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from cardscreen import schemas
 from cardscreen.functions import flag, valid_at, within
 from cardscreen.operators.owners import card_identity
-from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS, Lag, hot_groups, ordered_lags, \
-    with_slices
+from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS, Lag, ordered_lags, split_hot_groups
 
 CITY_HOP_SECONDS = 3600
 LADDER_SECONDS = 20 * 60
@@ -55,9 +54,15 @@ def card_day_firsts(txns: DataFrame) -> DataFrame:
 
 
 def _owned(card_days: DataFrame, owners: DataFrame, condition_col: str) -> DataFrame:
-    o = owners.where(F.col("card_num").isNotNull() & F.col(condition_col).isNotNull()).select(
+    """Card days joined to their owners.
+
+    The same plan serves the three owner rules (each filters afterwards), so
+    Spark reuses one exchange of each side for all three.
+    """
+    del condition_col
+    o = owners.where(F.col("card_num").isNotNull()).select(
         "card_num", F.col("passport_num").alias("passport"), F.col("full_name").alias("fio"),
-        "phone", condition_col)
+        "phone", "passport_valid_to", "account_valid_to")
     return card_days.join(o, "card_num", "inner")
 
 
@@ -90,7 +95,7 @@ def fraud_blacklisted_passport(card_days: DataFrame, owners: DataFrame, blacklis
     """
     if when not in ("on_or_before", "on_or_after"):
         raise ValueError(f"unknown blacklist direction {when!r}")
-    pairs = _owned(card_days, owners, "passport_num")
+    pairs = _owned(card_days, owners, "passport_num").where(F.col("passport").isNotNull())
     bl = blacklist.where(F.col("deleted_flg") == 0).select(
         F.col("passport").alias("_bl_passport"), F.col("date").alias("_listed"),
         "start_dttm", "end_dttm")
@@ -113,16 +118,18 @@ def with_terminal(txns: DataFrame, terminals: DataFrame, at_col: str = "report_d
                     "terminal_address")
 
 
-def sliced(txns: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """Tag rows with the time slices that split very large card-batch groups."""
-    hot = hot_groups(txns, ["batch_date", "card_num"], "transaction_date", split_rows)
-    return with_slices(txns, hot, ["batch_date", "card_num"], "transaction_date")
+def sliced(txns: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataFrame, bool]:
+    """Tag rows with the time slices that split very large card-batch groups.
+
+    Returns the tagged rows and whether any group was split.
+    """
+    return split_hot_groups(txns, ["batch_date", "card_num"], "transaction_date", split_rows)
 
 
-def card_previous_city(txns_with_city: DataFrame) -> DataFrame:
+def card_previous_city(txns_with_city: DataFrame, carry: bool = True) -> DataFrame:
     """Previous transaction time and city of the same card within the batch."""
     return ordered_lags(txns_with_city, ["batch_date", "card_num"], ROW_ORDER, [
-        Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)])
+        Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)], carry)
 
 
 def _identity(hits: DataFrame, owners: DataFrame, label: str) -> DataFrame:
@@ -140,32 +147,32 @@ def city_hop_hits(with_prev: DataFrame, seconds: int = CITY_HOP_SECONDS) -> Data
 
 
 def fraud_city_hop(txns_with_city: DataFrame, owners: DataFrame,
-                   seconds: int = CITY_HOP_SECONDS) -> DataFrame:
+                   seconds: int = CITY_HOP_SECONDS, carry: bool = True) -> DataFrame:
     """Transactions in a different city from the card's previous one within the hour."""
-    hits = city_hop_hits(card_previous_city(txns_with_city), seconds)
+    hits = city_hop_hits(card_previous_city(txns_with_city, carry), seconds)
     return _identity(hits, owners, schemas.LABEL_CITY_HOP)
 
 
-def ladder_steps(txns: DataFrame, direction: str = "rising") -> DataFrame:
+def ladder_steps(txns: DataFrame, direction: str = "rising", carry: bool = True) -> DataFrame:
     """Non-deposit rows with ``prev_amount`` (same card and type) and the ``up`` step flag."""
     if direction not in ("rising", "falling"):
         raise ValueError(f"unknown ladder direction {direction!r}")
     kept = txns.where(F.col("oper_type") != F.lit(schemas.DEPOSIT))
     with_prev = ordered_lags(kept, ["batch_date", "card_num", "oper_type"], ROW_ORDER,
-                             [Lag("prev_amount", "amount", 1)])
+                             [Lag("prev_amount", "amount", 1)], carry)
     step = (F.col("prev_amount") < F.col("amount")) if direction == "rising" else (
         F.col("prev_amount") > F.col("amount"))
     return with_prev.withColumn("up", flag(F.col("prev_amount").isNotNull() & step)).withColumn(
         "ok", flag(F.col("oper_result") == F.lit(schemas.SUCCESS)))
 
 
-def ladder_windows(steps: DataFrame) -> DataFrame:
+def ladder_windows(steps: DataFrame, carry: bool = True) -> DataFrame:
     """Rise and success sums over each row and the card's three previous rows."""
     back = LADDER_STEPS - 1
     lags = [Lag(f"up_{k}", "up", k) for k in range(1, back + 1)]
     lags += [Lag(f"ok_{k}", "ok", k) for k in range(1, back + 1)]
     lags += [Lag("third_prev_date", "transaction_date", back)]
-    w = ordered_lags(steps, ["batch_date", "card_num"], ROW_ORDER, lags)
+    w = ordered_lags(steps, ["batch_date", "card_num"], ROW_ORDER, lags, carry)
     rise = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"up_{k}"), F.lit(0))
                                        for k in range(1, back + 1)], F.col("up"))
     oks = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"ok_{k}"), F.lit(0))
@@ -181,9 +188,9 @@ def ladder_hits(windows: DataFrame, seconds: int = LADDER_SECONDS) -> DataFrame:
 
 
 def fraud_amount_ladder(txns: DataFrame, owners: DataFrame, direction: str = "rising",
-                        seconds: int = LADDER_SECONDS) -> DataFrame:
+                        seconds: int = LADDER_SECONDS, carry: bool = True) -> DataFrame:
     """A card's fourth step within 20 minutes where only the last attempt succeeded."""
-    hits = ladder_hits(ladder_windows(ladder_steps(txns, direction)), seconds)
+    hits = ladder_hits(ladder_windows(ladder_steps(txns, direction, carry), carry), seconds)
     return _identity(hits, owners, schemas.LABEL_AMOUNT_LADDER)
 
 
@@ -202,13 +209,13 @@ def fraud_report(txns: DataFrame, owners: DataFrame, terminals: DataFrame, black
     """All five rules' hits for the given batches, a bag union stamped with each run time."""
     rows = screening_rows(txns)
     card_days = card_day_firsts(rows)
-    tagged = sliced(rows, split_rows)
+    tagged, split = sliced(rows, split_rows)
     parts = [
         fraud_expired_passport(card_days, owners),
         fraud_blacklisted_passport(card_days, owners, blacklist, blacklist_when),
         fraud_expired_account(card_days, owners),
-        fraud_city_hop(with_terminal(tagged, terminals), owners),
-        fraud_amount_ladder(tagged, owners, ladder_direction),
+        fraud_city_hop(with_terminal(tagged, terminals), owners, carry=split),
+        fraud_amount_ladder(tagged, owners, ladder_direction, carry=split),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -34,10 +34,6 @@ class Lag:
     offset: int = 1
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def hot_groups(df: DataFrame, group_cols: list[str], time_col: str,
                split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Groups with more than ``split_rows`` rows, with a slice width in microseconds.
@@ -55,6 +51,24 @@ def hot_groups(df: DataFrame, group_cols: list[str], time_col: str,
                    (span * F.lit(split_rows) / F.col("_n")).cast("long")).alias("_width"))
 
 
+def split_hot_groups(df: DataFrame, group_cols: list[str], time_col: str,
+                     split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataFrame, bool]:
+    """Tag rows with time slices; also say whether any group needed splitting.
+
+    The hot-group table is brought to the driver (at most ``N / split_rows``
+    rows) and broadcast back, so the tagging does not recompute the counts.
+    When no group is hot, every row gets slice 0 and windows can skip the
+    carry step altogether.
+    """
+    spark = df.sparkSession
+    hot_df = hot_groups(df, group_cols, time_col, split_rows)
+    hot = hot_df.collect()
+    if not hot:
+        return df.select("*", F.lit(0).cast("long").alias(SLICE), F.lit(False).alias(HOT)), False
+    table = spark.createDataFrame(hot, hot_df.schema)
+    return with_slices(df, table, group_cols, time_col), True
+
+
 def with_slices(df: DataFrame, hot: DataFrame, group_cols: list[str], time_col: str) -> DataFrame:
     """Tag rows with their slice (0 for small groups) and whether the group is split."""
     h = hot.select(*[F.col(c).alias(f"_h_{c}") for c in group_cols], "_t0", "_width")
@@ -68,12 +82,17 @@ def with_slices(df: DataFrame, hot: DataFrame, group_cols: list[str], time_col:
 
 
 def ordered_lags(df: DataFrame, group_cols: list[str], order_cols: list[str | Column],
-                 lags: list[Lag]) -> DataFrame:
+                 lags: list[Lag], carry: bool = True) -> DataFrame:
     """Add each ``Lag`` as a column, ordering every group by ``order_cols``.
 
     ``df`` must carry the slice tags of :func:`with_slices` computed on the
     same or a coarser grouping (slices only need to be ordered in time).
+    With ``carry`` False (no group was split) this is a plain window.
     """
+    if not carry:
+        plain = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.select("*", *[F.lag(lag.column, lag.offset).over(plain).alias(lag.out)
+                                for lag in lags])
     depth = max(lag.offset for lag in lags)
     carried = sorted({lag.column for lag in lags})
     within = Window.partitionBy(*group_cols, SLICE).orderBy(*order_cols)
@@ -88,13 +107,13 @@ def ordered_lags(df: DataFrame, group_cols: list[str], order_cols: list[str | Co
     tails = tail_rows.groupBy(*group_cols, SLICE).agg(
         F.sort_array(F.collect_list(F.struct("_rn", *carried))).alias("_tail"))
     before = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(-depth, -1)
-    carry = tails.select(
+    carried_in = tails.select(
         *[F.col(c).alias(f"_c_{c}") for c in group_cols], F.col(SLICE).alias("_c_slice"),
         F.flatten(F.collect_list("_tail").over(before)).alias("_carry"))
     on = reduce(lambda a, b: a & b,
-                [base[c].eqNullSafe(carry[f"_c_{c}"]) for c in group_cols]) & (
-        base[SLICE] == carry["_c_slice"])
-    joined = base.join(F.broadcast(carry), on, "left")
+                [base[c].eqNullSafe(carried_in[f"_c_{c}"]) for c in group_cols]) & (
+        base[SLICE] == carried_in["_c_slice"])
+    joined = base.join(F.broadcast(carried_in), on, "left")
 
     outs = []
     for lag in lags:

@@ -102,7 +102,7 @@ def build_history(snapshots: DataFrame, feed: Feed, null_safe: bool = False) ->
                                  feed.values, null_safe)
     stored = materialize(rows.select(*feed.keys, *feed.values, "deleted_flg", "start_dttm",
                                      "end_dttm"), f"{feed.name}-history")
-    history = assign_dense_ids(stored, "start_dttm")[0].select(
+    history = assign_dense_ids(stored, "start_dttm", pinned=True)[0].select(
         "id", *feed.keys, *feed.values, "deleted_flg", "start_dttm", "end_dttm")
     return HistoryBuild(history=history, changes=changes, validation=validation)
 
@@ -111,8 +111,10 @@ class HistoryTable:
     """A stored history: per applied snapshot day, the rows it closed and the open set.
 
     Version ``D`` of the history is the closed rows of every version up to
-    ``D`` plus the open rows written by ``D``. Writing a version never touches
-    earlier ones, so a history can be read as of any applied day.
+    ``D`` plus the open rows written by ``D``. Applying a day writes its
+    closed rows, its open rows and its change records in one job, as parts
+    ``D_closed``, ``D_open`` and ``D_changes``; earlier versions are never
+    touched, so a history can be read as of any applied day.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed, row_schema: T.StructType,
@@ -121,16 +123,20 @@ class HistoryTable:
         self.feed = feed
         self.null_safe = null_safe
         self.schema = row_schema
-        self.closed = VersionedTable(spark, root, f"{feed.name}_hist_closed", row_schema)
-        self.open = VersionedTable(spark, root, f"{feed.name}_hist_open", row_schema)
-        change_schema = T.StructType(
-            [T.StructField("snapshot_date", T.DateType(), True)]
-            + [f for f in row_schema.fields if f.name in feed.keys + feed.values]
-            + [T.StructField("status", T.StringType(), True)])
-        self.changes = VersionedTable(spark, root, f"{feed.name}_changes", change_schema)
+        self.stored_schema = T.StructType(
+            [*row_schema.fields, T.StructField("status", T.StringType()),
+             T.StructField("snapshot_date", T.DateType())])
+        self.table = VersionedTable(spark, root, f"{feed.name}_hist", self.stored_schema)
+
+    def _parts(self, kind: str) -> list[str]:
+        suffix = f"_{kind}"
+        return [p[: -len(suffix)] for p in self.table.parts() if p.endswith(suffix)]
 
     def versions(self) -> list[str]:
-        return self.open.parts()
+        return self._parts("open")
+
+    def max_id(self, version: str) -> int:
+        return self.table.max_id(f"{version}_open")
 
     def rows(self, version: str | None = None) -> DataFrame:
         """Every version row as of history version ``version`` (latest by default)."""
@@ -139,21 +145,45 @@ class HistoryTable:
             versions = [v for v in versions if v <= str(version)]
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.closed.read([v for v in self.closed.parts() if v <= versions[-1]]).unionByName(
-            self.open.read([versions[-1]]))
+        last = versions[-1]
+        parts = [f"{v}_closed" for v in self._parts("closed") if v <= last] + [f"{last}_open"]
+        return self.table.read(parts).select(*self.schema.fieldNames())
+
+    def changes(self, version: str | None = None) -> DataFrame:
+        days = [v for v in self._parts("changes") if version is None or v <= str(version)]
+        cols = ["snapshot_date", *self.feed.keys, *self.feed.values, "status"]
+        if not days:
+            return self.spark.createDataFrame([], self.stored_schema).select(*cols)
+        return self.table.read([f"{d}_changes" for d in days]).select(*cols)
 
     def apply(self, snapshot: DataFrame, day: dt.date, base: str | None) -> int:
-        """Merge one accepted snapshot (keys and values) on top of version ``base``."""
-        open_prev = (self.open.read([base]) if base is not None
-                     else self.spark.createDataFrame([], self.schema))
+        """Merge one accepted snapshot (keys and values) on top of version ``base``.
+
+        The merge output is written once to the shared checkpoint folder;
+        new rows are numbered from it and everything is stored in one job.
+        Returns the largest id after the merge.
+        """
+        open_prev = (self.table.read([f"{base}_open"]).select(*self.schema.fieldNames())
+                     if base is not None else self.spark.createDataFrame([], self.schema))
         res = merge_snapshot(open_prev, snapshot, self.feed.keys, self.feed.values,
                              load_instant(day), self.null_safe)
-        prev_max = self.open.max_id(base) if base is not None else 0
-        inserted, per_day = assign_dense_ids(res.inserted.drop("id"), "start_dttm", start=prev_max)
-        new_max = prev_max + sum(per_day.values())
+        step = materialize(res.rows, f"{self.feed.name}-merge")
+        prev_max = self.max_id(base) if base is not None else 0
         cols = [f.name for f in self.schema.fields]
-        new_open = res.still_open.select(*cols).unionByName(inserted.select(*cols))
-        self.closed.write(res.closed.select(*cols), day)
-        self.changes.write(res.changes.withColumn("snapshot_date", F.lit(day)), day)
-        self.open.write(new_open, day, max_id=new_max)
+        inserted, per_day = assign_dense_ids(
+            step.where(F.col("_kind") == "inserted").drop("id"), "start_dttm", start=prev_max,
+            pinned=True)
+        new_max = prev_max + sum(per_day.values())
+        d = day.isoformat()
+        kept = step.where(F.col("_kind").isin("closed", "open", "change"))
+        out = kept.unionByName(inserted.select(*step.columns)).select(
+            *cols, "status",
+            F.lit(day).alias("snapshot_date"),
+            F.concat(F.lit(d + "_"), F.when(F.col("_kind") == "inserted", F.lit("open"))
+                     .when(F.col("_kind") == "change", F.lit("changes"))
+                     .otherwise(F.col("_kind"))).alias("_hist_part"))
+        self.table.write_parts(out, "_hist_part", max_ids={f"{d}_open": new_max})
+        if f"{d}_open" not in self.table.parts():
+            self.table.write(self.spark.createDataFrame([], self.stored_schema), f"{d}_open",
+                             max_id=new_max)
         return new_max

@@ -12,7 +12,7 @@ from cardscreen import schemas
 from cardscreen.functions import seconds_between, within
 from cardscreen.operators import rules
 from cardscreen.operators.owners import card_identity, full_names as client_full_names
-from cardscreen.operators.sequence import Lag, hot_groups, ordered_lags, with_slices
+from cardscreen.operators.sequence import Lag, ordered_lags, split_hot_groups
 from cardscreen.plans.store import VersionedTable, work_root
 from cardscreen.plans.week import Screening
 from cardscreen.sources.tables import conform
@@ -106,8 +106,9 @@ def fraud_expired_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_city_hop(spark: SparkSession, folder: str) -> DataFrame:
     s = Screening(spark, folder)
-    tagged = rules.sliced(s.screening_rows, s.split_rows)
-    return rules.fraud_city_hop(rules.with_terminal(tagged, s.terminals().history), s.owners)
+    tagged, split = rules.sliced(s.screening_rows, s.split_rows)
+    return rules.fraud_city_hop(rules.with_terminal(tagged, s.terminals().history), s.owners,
+                                carry=split)
 
 
 def fraud_city_hop_continuous(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,11 +119,10 @@ def fraud_city_hop_continuous(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = Screening(spark, folder)
     rows = rules.with_terminal(s.screening_rows, s.terminals().history)
-    hot = hot_groups(rows, ["card_num"], "transaction_date", s.split_rows)
-    tagged = with_slices(rows, hot, ["card_num"], "transaction_date")
+    tagged, split = split_hot_groups(rows, ["card_num"], "transaction_date", s.split_rows)
     order = ["transaction_date", "transaction_id", "batch_date", *rules.ROW_ORDER[2:]]
     prev = ordered_lags(tagged, ["card_num"], order, [
-        Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)])
+        Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)], split)
     hits = rules.city_hop_hits(prev)
     ident = card_identity(s.owners)
     j = hits.select("card_num", F.col("transaction_date").alias("event_dt"), "report_dt").join(
@@ -133,8 +133,8 @@ def fraud_city_hop_continuous(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_amount_ladder(spark: SparkSession, folder: str, direction: str = "rising") -> DataFrame:
     s = Screening(spark, folder)
-    return rules.fraud_amount_ladder(rules.sliced(s.screening_rows, s.split_rows), s.owners,
-                                     direction)
+    tagged, split = rules.sliced(s.screening_rows, s.split_rows)
+    return rules.fraud_amount_ladder(tagged, s.owners, direction, carry=split)
 
 
 def fraud_amount_ladder_falling(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,31 +284,30 @@ def unknown_references(spark: SparkSession, folder: str) -> DataFrame:
 def card_prev_city(spark: SparkSession, folder: str) -> DataFrame:
     """Each row with the time and city of the card's previous row in its batch."""
     s = Screening(spark, folder)
-    tagged = rules.sliced(s.screening_rows, s.split_rows)
-    prev = rules.card_previous_city(rules.with_terminal(tagged, s.terminals().history))
+    tagged, split = rules.sliced(s.screening_rows, s.split_rows)
+    prev = rules.card_previous_city(rules.with_terminal(tagged, s.terminals().history), split)
     return prev.select(
         "transaction_id", "card_num", "batch_date", "transaction_date", "terminal_city",
         "prev_date", "prev_city",
         seconds_between("transaction_date", "prev_date").alias("gap_seconds"))
 
 
-def _non_deposit(s: Screening) -> DataFrame:
-    rows = rules.sliced(s.screening_rows, s.split_rows)
-    return rows.where(F.col("oper_type") != schemas.DEPOSIT)
-
-
 def card_type_prev_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Non-deposit rows with the previous amount of the same card and type in the batch."""
-    steps = rules.ladder_steps(rules.sliced(Screening(spark, folder).screening_rows))
+    s = Screening(spark, folder)
+    tagged, split = rules.sliced(s.screening_rows, s.split_rows)
+    steps = rules.ladder_steps(tagged, carry=split)
     return steps.select("transaction_id", "card_num", "oper_type", "batch_date",
                         "transaction_date", "amount", "prev_amount", F.col("up").cast("int"))
 
 
 def card_third_prev_time(spark: SparkSession, folder: str) -> DataFrame:
     """Non-deposit rows with the time of the card's third previous non-deposit row."""
-    rows = _non_deposit(Screening(spark, folder))
+    s = Screening(spark, folder)
+    tagged, split = rules.sliced(s.screening_rows, s.split_rows)
+    rows = tagged.where(F.col("oper_type") != schemas.DEPOSIT)
     w = ordered_lags(rows, ["batch_date", "card_num"], rules.ROW_ORDER,
-                     [Lag("third_prev_date", "transaction_date", 3)])
+                     [Lag("third_prev_date", "transaction_date", 3)], split)
     return w.select("transaction_id", "card_num", "batch_date", "transaction_date",
                     "third_prev_date",
                     F.coalesce(within("transaction_date", "third_prev_date", rules.LADDER_SECONDS),
@@ -317,7 +316,8 @@ def card_third_prev_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_rise_window_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Rising steps and successes summed over each row and the card's three previous rows."""
-    steps = rules.ladder_steps(rules.sliced(Screening(spark, folder).screening_rows))
-    w = rules.ladder_windows(steps)
+    s = Screening(spark, folder)
+    tagged, split = rules.sliced(s.screening_rows, s.split_rows)
+    w = rules.ladder_windows(rules.ladder_steps(tagged, carry=split), carry=split)
     return w.select("transaction_id", "card_num", "batch_date", "transaction_date",
                     F.col("up").cast("int"), F.col("ok").cast("int"), "rise_sum", "ok_sum")

@@ -78,21 +78,29 @@ class VersionedTable:
     def _log_path(self) -> str:
         return f"{self.path}/_log"
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
     def log(self) -> list:
-        """The latest logged attempt of every part, as driver-side rows (metadata only)."""
-        if self._cached_log is not None:
-            return self._cached_log
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-        except Exception as exc:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        """The latest logged attempt of every part, as driver-side rows (metadata only).
+
+        The log is read once per table object; this process's own commits
+        are added to that copy as they are made.
+        """
+        if self._cached_log is None:
+            rows = (self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
+                    if self._exists(self._log_path) else [])
+            self._cached_log = self._latest(rows)
+        return self._cached_log
+
+    @staticmethod
+    def _latest(rows) -> list:
         latest: dict[str, object] = {}
         for r in sorted(rows, key=lambda r: r.committed_at):
             latest[r.part] = r
-        self._cached_log = sorted(latest.values(), key=lambda r: r.part)
-        return self._cached_log
+        return sorted(latest.values(), key=lambda r: r.part)
 
     def parts(self) -> list[str]:
         return [r.part for r in self.log()]
@@ -108,38 +116,41 @@ class VersionedTable:
         observed = Observation(f"{self.name}-{attempt}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         rows = int(observed.get["rows"])
-        self.commit(part, attempt, target, rows, max_id)
+        self._log_rows([(part, attempt, target, rows, max_id)])
         return rows
 
-    def write_parts(self, df: DataFrame, part_col: str, max_ids: dict | None = None) -> dict:
+    def write_parts(self, df: DataFrame, part_col: str, max_ids: dict | None = None,
+                    counts: dict | None = None) -> list[str]:
         """Write a frame holding several parts in one job, one directory per part.
 
-        Each part is logged separately (with its row count and, when given,
-        the largest id it holds), so each stays independently replaceable.
-        Returns the row count per part.
+        Each part is logged separately (with its row count when ``counts``
+        gives it, and the largest id it holds when ``max_ids`` does), so each
+        stays independently replaceable. The parts present are observed while
+        writing. Returns them.
         """
         attempt = uuid.uuid4().hex
         target = f"{self.path}/attempt={attempt}"
-        df.withColumn("_part", F.col(part_col).cast("string")).write.partitionBy("_part") \
-            .mode("errorifexists").parquet(target)
-        counts = {r["_part"]: r["count"] for r in self.spark.read.parquet(target)
-                  .groupBy(F.col("_part").cast("string").alias("_part")).count().collect()}
-        rows = []
-        for part, n in sorted(counts.items(), key=lambda kv: str(kv[0])):
-            max_id = (max_ids or {}).get(part)
-            rows.append((str(part), attempt, f"{target}/_part={part}", int(n),
-                         None if max_id is None else int(max_id), dt.datetime.now()))
-        if rows:
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self._log_path)
-            self._cached_log = None
-        return counts
-
-    def commit(self, part: str, attempt: str, path: str, rows: int | None, max_id: int | None) -> None:
-        entry = self.spark.createDataFrame(
-            [(part, attempt, path, rows, max_id, dt.datetime.now())], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        self._cached_log = None
+        observed = Observation(f"{self.name}-{attempt}")
+        part = F.col(part_col).cast("string")
+        df.withColumn("_part", part).observe(observed, F.collect_set(part).alias("parts")) \
+            .write.partitionBy("_part").mode("errorifexists").parquet(target)
+        parts = sorted(observed.get["parts"] or [])
+        self._log_rows([
+            (p, attempt, f"{target}/_part={p}", (counts or {}).get(p), (max_ids or {}).get(p))
+            for p in parts])
+        return parts
+
+    def _log_rows(self, entries: list[tuple]) -> None:
+        if not entries:
+            return
+        now = dt.datetime.now()
+        rows = [(p, a, path, None if n is None else int(n), None if m is None else int(m), now)
+                for p, a, path, n, m in entries]
+        current = self.log()
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._log_path)
+        self._cached_log = self._latest(
+            list(current) + [T.Row(**dict(zip(LOG_SCHEMA.fieldNames(), r))) for r in rows])
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The latest committed attempt of the given parts (all parts by default)."""

@@ -19,6 +19,7 @@ from cardscreen.operators import rules
 from cardscreen.operators.owners import card_owners
 from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS
 from cardscreen.plans.histories import BLACKLIST, TERMINALS, HistoryBuild, build_history
+from cardscreen.plans.store import materialize
 from cardscreen.sources.tables import Inputs
 
 # End of the business week covered by the inputs' default parameters.
@@ -54,8 +55,9 @@ class Screening:
 
     @cached_property
     def owners(self) -> DataFrame:
+        """Card owners, written once to the shared checkpoint folder and read back."""
         i = self.inputs
-        return card_owners(i.cards, i.accounts, i.clients)
+        return materialize(card_owners(i.cards, i.accounts, i.clients), "owners")
 
     def blacklist(self, null_safe: bool = False) -> HistoryBuild:
         return self._history("blacklist", null_safe)
