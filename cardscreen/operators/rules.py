@@ -29,12 +29,17 @@ CITY_HOP_SECONDS = 3600
 LADDER_SECONDS = 20 * 60
 LADDER_STEPS = 4
 
-# Row order inside a card's batch: time, then id as text; the remaining
-# columns order otherwise equal rows, and ``_seq`` (a row number taken at the
-# scan) makes every window over the same rows agree on the order of
-# identical repeated lines.
-ROW_ORDER = ["transaction_date", "transaction_id", "amount", "oper_type", "oper_result",
-             "terminal", "_seq"]
+# Row order inside a card's batch: time, then id as text, NULLs last as in
+# the SQL engines the rules were written for; the remaining columns order
+# otherwise equal rows, and ``_seq`` (a row number taken at the scan) makes
+# every window over the same rows agree on the order of identical lines.
+ORDER_COLUMNS = ["transaction_date", "transaction_id", "amount", "oper_type", "oper_result",
+                 "terminal", "_seq"]
+
+
+def row_order() -> list:
+    """The window order of a card's rows (see ``ORDER_COLUMNS``)."""
+    return [F.col(c).asc_nulls_last() for c in ORDER_COLUMNS]
 
 SCREEN_COLUMNS = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type",
                   "oper_result", "terminal", "batch_date", "report_dt"]
@@ -128,7 +133,7 @@ def sliced(txns: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataF
 
 def card_previous_city(txns_with_city: DataFrame, carry: bool = True) -> DataFrame:
     """Previous transaction time and city of the same card within the batch."""
-    return ordered_lags(txns_with_city, ["batch_date", "card_num"], ROW_ORDER, [
+    return ordered_lags(txns_with_city, ["batch_date", "card_num"], row_order(), [
         Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)], carry)
 
 
@@ -158,7 +163,7 @@ def ladder_steps(txns: DataFrame, direction: str = "rising", carry: bool = True)
     if direction not in ("rising", "falling"):
         raise ValueError(f"unknown ladder direction {direction!r}")
     kept = txns.where(F.col("oper_type") != F.lit(schemas.DEPOSIT))
-    with_prev = ordered_lags(kept, ["batch_date", "card_num", "oper_type"], ROW_ORDER,
+    with_prev = ordered_lags(kept, ["batch_date", "card_num", "oper_type"], row_order(),
                              [Lag("prev_amount", "amount", 1)], carry)
     step = (F.col("prev_amount") < F.col("amount")) if direction == "rising" else (
         F.col("prev_amount") > F.col("amount"))
@@ -172,7 +177,7 @@ def ladder_windows(steps: DataFrame, carry: bool = True) -> DataFrame:
     lags = [Lag(f"up_{k}", "up", k) for k in range(1, back + 1)]
     lags += [Lag(f"ok_{k}", "ok", k) for k in range(1, back + 1)]
     lags += [Lag("third_prev_date", "transaction_date", back)]
-    w = ordered_lags(steps, ["batch_date", "card_num"], ROW_ORDER, lags, carry)
+    w = ordered_lags(steps, ["batch_date", "card_num"], row_order(), lags, carry)
     rise = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"up_{k}"), F.lit(0))
                                        for k in range(1, back + 1)], F.col("up"))
     oks = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"ok_{k}"), F.lit(0))

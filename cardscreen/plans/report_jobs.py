@@ -120,7 +120,8 @@ def fraud_city_hop_continuous(spark: SparkSession, folder: str) -> DataFrame:
     s = Screening(spark, folder)
     rows = rules.with_terminal(s.screening_rows, s.terminals().history)
     tagged, split = split_hot_groups(rows, ["card_num"], "transaction_date", s.split_rows)
-    order = ["transaction_date", "transaction_id", "batch_date", *rules.ROW_ORDER[2:]]
+    order = [F.col(c).asc_nulls_last() for c in (
+        "transaction_date", "transaction_id", "batch_date", *rules.ORDER_COLUMNS[2:])]
     prev = ordered_lags(tagged, ["card_num"], order, [
         Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)], split)
     hits = rules.city_hop_hits(prev)
@@ -306,7 +307,7 @@ def card_third_prev_time(spark: SparkSession, folder: str) -> DataFrame:
     s = Screening(spark, folder)
     tagged, split = rules.sliced(s.screening_rows, s.split_rows)
     rows = tagged.where(F.col("oper_type") != schemas.DEPOSIT)
-    w = ordered_lags(rows, ["batch_date", "card_num"], rules.ROW_ORDER,
+    w = ordered_lags(rows, ["batch_date", "card_num"], rules.row_order(),
                      [Lag("third_prev_date", "transaction_date", 3)], split)
     return w.select("transaction_id", "card_num", "batch_date", "transaction_date",
                     "third_prev_date",
