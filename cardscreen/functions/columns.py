@@ -57,7 +57,9 @@ def parse_timestamp(c: str | Column) -> Column:
 def file_day(name: str | Column = "file_name") -> Column:
     """The DDMMYYYY business day written in a delivered file name."""
     digits = F.regexp_extract(_col(name), FILE_DAY_TEXT, 1)
-    return F.try_to_date(digits, "ddMMyyyy")
+    iso = F.concat(F.substring(digits, 5, 4), F.lit("-"), F.substring(digits, 3, 2), F.lit("-"),
+                   F.substring(digits, 1, 2))
+    return F.when(digits != "", iso.try_cast("date"))
 
 
 def load_time(day: str | Column) -> Column:

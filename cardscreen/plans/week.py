@@ -9,6 +9,8 @@ several of them does not rebuild the histories.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,7 @@ class Screening:
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.split_rows = split_rows
+        self._lock = threading.Lock()
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -40,8 +43,12 @@ class Screening:
 
     @cached_property
     def valid(self) -> DataFrame:
-        """Valid lines, typed, with batch day and load time (``create_dttm``)."""
-        return L.valid_transactions(self.lines)
+        """Valid lines, typed, with batch day and load time (``create_dttm``).
+
+        Parsed once and written to the shared checkpoint folder, so every rule
+        and view reads typed columns instead of parsing the text again.
+        """
+        return materialize(L.valid_transactions(self.lines), "valid")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -68,6 +75,9 @@ class Screening:
     def _history(self, which: str, null_safe: bool) -> HistoryBuild:
         cache = self.__dict__.setdefault("_histories", {})
         key = (which, null_safe)
+        with self._lock:
+            if key in cache:
+                return cache[key]
         if key not in cache:
             feed, snaps = ((BLACKLIST, self.inputs.blacklist_snapshots) if which == "blacklist"
                            else (TERMINALS, self.inputs.terminal_snapshots))
@@ -78,9 +88,23 @@ class Screening:
     def screening_rows(self) -> DataFrame:
         return rules.screening_rows(self.valid)
 
+    def prepare(self) -> None:
+        """Build the independent inputs of the report concurrently.
+
+        The two histories, the owners and the parsed ledger do not depend on
+        each other; building them from parallel driver threads lets Spark run
+        their jobs side by side instead of one after another.
+        """
+        tasks = [lambda: self.blacklist(), lambda: self.terminals(), lambda: self.owners,
+                 lambda: self.valid]
+        with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+            for f in [pool.submit(t) for t in tasks]:
+                f.result()
+
     def report(self, blacklist_when: str = "on_or_before", ladder_direction: str = "rising"
                ) -> DataFrame:
         """The fraud report of every batch, each screened as of its own run."""
+        self.prepare()
         return rules.fraud_report(
             self.valid, self.owners, self.terminals().history, self.blacklist().history,
             self.split_rows, blacklist_when, ladder_direction)
