@@ -33,10 +33,20 @@ LOG_SCHEMA = T.StructType([
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session."""
+    """The cluster's shared checkpoint folder, from the session.
+
+    Only a local-mode session without one gets a fresh temporary folder; on a
+    cluster the setting is required, since a machine-local folder would not
+    be seen by the executors.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
