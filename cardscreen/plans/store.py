@@ -2,8 +2,9 @@
 
 Parquet tables cannot be updated in place, and a half-written directory must
 never be read. Every write therefore goes to a fresh attempt directory
-``<table>/<part>/<attempt>/`` and becomes visible only when a row naming it is
-appended to the table's log (itself a Parquet table of small files). Readers
+``<table>/<part>/<attempt>/`` and becomes visible only when an entry naming
+it is added to the table's log (small JSON files, each made visible by a
+rename, as table formats with a transaction log do). Readers
 take, per part, the latest logged attempt. A crashed or repeated step leaves
 unlogged attempts behind, which readers ignore, so retries never delete data
 and never show a partial result.
@@ -15,6 +16,8 @@ names in ``spark.checkpoint.dir``; see :func:`work_root`.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 import uuid
 from collections.abc import Iterable
 
@@ -28,7 +31,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("rows", T.LongType(), True),
     T.StructField("max_id", T.LongType(), True),
-    T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("committed_at", T.StringType(), False),
 ])
 
 
@@ -88,23 +91,41 @@ class VersionedTable:
     def _log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def _exists(self, path: str) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def log(self) -> list:
         """The latest logged attempt of every part, as driver-side rows (metadata only).
 
-        The log is read once per table object; this process's own commits
-        are added to that copy as they are made.
+        Log entries are small JSON files under ``_log``; the folder is listed
+        once per table object, and this process's own commits are added to
+        that copy as they are made.
         """
         if self._cached_log is None:
-            rows = (self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-                    if self._exists(self._log_path) else [])
-            self._cached_log = self._latest(rows)
+            self._cached_log = self._latest(self._read_entries())
         return self._cached_log
 
+    def _read_entries(self) -> list:
+        folder, fs = self._fs(self._log_path)
+        if not fs.exists(folder):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        rows = []
+        for status in sorted(fs.listStatus(folder), key=lambda st: st.getPath().getName()):
+            name = status.getPath().getName()
+            if name.startswith(".") or not name.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            for e in json.loads(text):
+                rows.append(T.Row(**{k: e.get(k) for k in LOG_SCHEMA.fieldNames()}))
+        return rows
+
     @staticmethod
     def _latest(rows) -> list:
         latest: dict[str, object] = {}
@@ -151,16 +172,31 @@ class VersionedTable:
         return parts
 
     def _log_rows(self, entries: list[tuple]) -> None:
+        """Commit entries with one small file: written under a hidden name, then renamed.
+
+        The rename makes the entries of one commit (for example every part of
+        a multi-part write) appear together. No Spark job is needed.
+        """
         if not entries:
             return
-        now = dt.datetime.now()
-        rows = [(p, a, path, None if n is None else int(n), None if m is None else int(m), now)
+        stamp = f"{time.time_ns():020d}"
+        rows = [dict(part=p, attempt=a, path=path, rows=None if n is None else int(n),
+                     max_id=None if m is None else int(m), committed_at=stamp)
                 for p, a, path, n, m in entries]
         current = self.log()
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path)
-        self._cached_log = self._latest(
-            list(current) + [T.Row(**dict(zip(LOG_SCHEMA.fieldNames(), r))) for r in rows])
+        folder, fs = self._fs(self._log_path)
+        fs.mkdirs(folder)
+        name = f"{stamp}-{entries[0][1]}.json"
+        jvm = self.spark.sparkContext._jvm
+        hidden = jvm.org.apache.hadoop.fs.Path(folder, "." + name)
+        out = fs.create(hidden, False)
+        try:
+            out.write(bytearray(json.dumps(rows).encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(hidden, jvm.org.apache.hadoop.fs.Path(folder, name)):
+            raise OSError(f"could not commit {name} in {self._log_path}")
+        self._cached_log = self._latest(list(current) + [T.Row(**r) for r in rows])
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The latest committed attempt of the given parts (all parts by default)."""

@@ -22,7 +22,7 @@ from cardscreen.operators.owners import card_owners
 from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS
 from cardscreen.plans.histories import BLACKLIST, TERMINALS, HistoryBuild, build_history
 from cardscreen.plans.store import materialize
-from cardscreen.sources.tables import Inputs
+from cardscreen.sources.tables import Inputs, spread
 
 # End of the business week covered by the inputs' default parameters.
 DEFAULT_AS_OF = dt.datetime(2024, 5, 13, 0, 0, 0)
@@ -39,7 +39,7 @@ class Screening:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.inputs.txn_lines
+        return spread(self.inputs.txn_lines)
 
     @cached_property
     def valid(self) -> DataFrame:

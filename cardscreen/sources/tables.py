@@ -22,29 +22,29 @@ DECLARED: dict[str, T.StructType] = {
 }
 
 
-# Inputs large enough that their per-row work should use every core.
-SPREAD = {"txn_files"}
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name and cast them to their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of the folder, conformed to its declared schema.
-
-    A table stored as fewer splits than the cluster has cores (a single
-    large row group, say) is first spread by a hash of all its columns, so
-    per-row parsing does not run in one task; inputs already split finer are
-    left alone.
-    """
+    """One input table of the folder, conformed to its declared schema."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     schema = DECLARED.get(name)
-    df = conform(df, schema) if schema is not None else df
-    cores = spark.sparkContext.defaultParallelism
-    if name in SPREAD and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, F.xxhash64(*df.columns))
+    return conform(df, schema) if schema is not None else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame stored as fewer splits than the cluster has cores.
+
+    A single large row group is one task; per-row parsing after it would run
+    on one core. Such a frame is redistributed by a hash of all its columns
+    (apply filters first, so only the rows kept move). Frames already split
+    finer are returned unchanged, so large inputs never pay for a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*df.columns))
     return df
 
 
