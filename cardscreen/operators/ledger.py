@@ -35,6 +35,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Delivered lines with their parsed date and amount and the reason they fail, if any.
+
+    Valid rows and quarantined rows are both filters of this one frame, so a
+    load parses each line once.
+    """
+    return _with_reason(lines)
+
+
 def _with_reason(lines: DataFrame) -> DataFrame:
     ts = parse_timestamp("transaction_date")
     amount = parse_amount("amount")
@@ -49,13 +58,23 @@ def _with_reason(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that fail validation, as delivered, with the first failing check."""
-    return _with_reason(lines).where(F.col("reason").isNotNull()).select(
+    return quarantined(_with_reason(lines))
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The failing rows of :func:`checked_lines`, as delivered, with the reason."""
+    return checked.where(F.col("reason").isNotNull()).select(
         *schemas.TXN_FIELDS, "file_name", "batch_date", "reason")
 
 
 def valid_transactions(lines: DataFrame) -> DataFrame:
     """Lines that pass validation, typed, with their batch day and load time."""
-    return _with_reason(lines).where(F.col("reason").isNull()).select(
+    return passed(_with_reason(lines))
+
+
+def passed(checked: DataFrame) -> DataFrame:
+    """The passing rows of :func:`checked_lines`, typed, with batch day and load time."""
+    return checked.where(F.col("reason").isNull()).select(
         "transaction_id",
         F.col("_ts").alias("transaction_date"),
         F.col("_amount").alias("amount"),

@@ -36,6 +36,7 @@ class Screening:
         self.inputs = Inputs(spark, folder)
         self.split_rows = split_rows
         self._lock = threading.Lock()
+        self._valid_stored = False
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -45,10 +46,19 @@ class Screening:
     def valid(self) -> DataFrame:
         """Valid lines, typed, with batch day and load time (``create_dttm``).
 
-        Parsed once and written to the shared checkpoint folder, so every rule
-        and view reads typed columns instead of parsing the text again.
+        A plan over the delivered lines; :meth:`prepare` replaces it with the
+        parsed rows written to the shared checkpoint folder when several jobs
+        will read it.
         """
-        return materialize(L.valid_transactions(self.lines), "valid")
+        return L.valid_transactions(self.lines)
+
+    def store_valid(self) -> DataFrame:
+        """Parse once and write the valid rows, so every later use reads typed columns."""
+        with self._lock:
+            if not self._valid_stored:
+                self.__dict__["valid"] = materialize(L.valid_transactions(self.lines), "valid")
+                self._valid_stored = True
+        return self.valid
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -96,7 +106,7 @@ class Screening:
         their jobs side by side instead of one after another.
         """
         tasks = [lambda: self.blacklist(), lambda: self.terminals(), lambda: self.owners,
-                 lambda: self.valid]
+                 self.store_valid]
         with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
             for f in [pool.submit(t) for t in tasks]:
                 f.result()
