@@ -1,15 +1,14 @@
 """Making a Python package importable on the executors.
 
-Jobs that run Python on the executors (workbook and bundle decoding) need
-this package there. When it is not installed cluster-wide, the package
-folder is zipped once per session into the shared checkpoint folder and
-added with ``SparkContext.addPyFile``.
+Jobs that run Python on the executors need this package there. When it is not
+installed cluster-wide, the package folder is zipped once per application into
+a temporary folder of the driver process, and ``SparkContext.addPyFile`` hands
+the archive to every executor, late ones included.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+import tempfile
 import zipfile
 from pathlib import Path
 
@@ -24,16 +23,9 @@ def ship(spark: SparkSession, package_dir: str | Path | None = None) -> None:
     key = (spark.sparkContext.applicationId, str(folder))
     if key in _SHIPPED:
         return
-    from cardscreen.plans.store import checkpoint_folder
-
-    root = checkpoint_folder(spark)
-    local = root[5:] if root.startswith("file:") else root
-    if "://" in local:
-        raise RuntimeError("install the package on the cluster; the checkpoint folder is remote")
-    os.makedirs(os.path.join(local, "python"), exist_ok=True)
-    target = os.path.join(local, "python", f"{folder.name}-{uuid.uuid4().hex}.zip")
+    target = Path(tempfile.mkdtemp(prefix="package-")).resolve() / f"{folder.name}.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for path in folder.rglob("*.py"):
             z.write(path, path.relative_to(folder.parent).as_posix())
-    spark.sparkContext.addPyFile(target)
+    spark.sparkContext.addPyFile(str(target))
     _SHIPPED.add(key)
