@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscreen.llm import (decontamination, main_text, packing, personal_data, quality_rules,
-                            sharding, warc)
+from cardscreen.llm import (decontamination, line_dedup, main_text, near_duplicates, packing,
+                            personal_data, quality_rules, sharding, warc)
 from cardscreen.plans.store import materialize
 
 SHARDS = 40
@@ -16,6 +16,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text less the lines that repeat an earlier one."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_removed", "text")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 1024 tokens."""
     return packing.pack(_table(spark, folder, "documents")).select(
@@ -47,6 +53,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         decontamination.contaminated().alias("contaminated"))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document is in, and its number of links."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
