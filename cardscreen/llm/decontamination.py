@@ -29,7 +29,7 @@ SHARD_WORDS = 2_000_000
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 8_000_000
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Bytes of words stay, A-Z in lower case; all others become spaces.
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
                else 32 for b in range(256))

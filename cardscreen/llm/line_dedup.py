@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from cardscreen.llm.decontamination import words
 from cardscreen.llm.set_links import links, shared_buckets, with_sets
-from cardscreen.llm.shingles import set_keys, shingle_sets
+from cardscreen.llm.shingles import set_keys, sets, shingle_sets, shingles
 from cardscreen.plans.store import materialize
 from cardscreen.shipping import ship
 
 SIMILARITY = 0.8
 #: Shingles are counted in so many groups, by hash; the counts only set an order.
 COUNTERS = 1 << 16
+_GROUP = np.uint64(COUNTERS - 1)
 _CHUNK_WORDS = 1_000_000
 
 
@@ -49,8 +50,8 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         seen = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, _, texts in _chunks(batch):
-                shingle = shingle_sets(texts, short_ones=False)[1]
-                seen += np.bincount((shingle % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                shingle = shingles(texts, short_ones=False)[1]
+                seen += np.bincount((shingle & _GROUP).astype(np.int64), minlength=COUNTERS)
         group = np.flatnonzero(seen)
         yield pd.DataFrame({"shingles": group, "n": seen[group]})
 
@@ -62,28 +63,32 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def line_prefixes(docs: DataFrame, similarity: float) -> DataFrame:
-    """doc_id, line, key of the line's shingle set, its size and its rarest shingles in order."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
+    """doc_id, line, key of the line's shingle set and its rarest shingles in order."""
+    rank = np.empty(COUNTERS, np.uint64)
+    rank[np.argsort(shingle_counts(docs), kind="stable")] = np.arange(COUNTERS)
+    ranks = docs.sparkSession.sparkContext.broadcast(rank)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, numbers, texts in _chunks(batch):
-                owner, shingle = shingle_sets(texts, short_ones=False)
+                owner, shingle = shingles(texts, short_ones=False)
                 if not len(owner):
                     continue
+                # The group's rank in place of its number: still one number per shingle, now in order of rarity.
+                group = ranks.value[(shingle & _GROUP).astype(np.int64)]
+                owner, shingle = sets(owner, (group << np.uint64(48)) | (shingle >> np.uint64(16)))
                 first = np.flatnonzero(np.diff(owner, prepend=-1))
                 size = np.diff(first, append=len(owner))
                 keys = set_keys(first, shingle)
-                often = counts.value[(shingle % np.uint64(COUNTERS)).astype(np.int64)]
-                rare = shingle[np.lexsort((shingle, often, owner))].view(np.int64)
+                rare = shingle.view(np.int64)
                 prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 line = owner[first]
                 yield pd.DataFrame({
-                    "doc_id": np.array(ids)[line], "line": np.array(numbers)[line], "key": keys, "size": size,
+                    "doc_id": np.array(ids)[line], "line": np.array(numbers)[line], "key": keys,
                     "prefix": [rare[a:a + p] for a, p in zip(first, prefix)]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        read, "doc_id long, line int, key binary, size int, prefix array<long>")
+        read, "doc_id long, line int, key binary, prefix array<long>")
 
 
 def _line_sets(text: str, lines: list[int]) -> list[np.ndarray]:
@@ -99,11 +104,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     ship(docs.sparkSession)
     lines = materialize(line_prefixes(docs, similarity), "lines")
-    sets = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count("*").alias("copies"),
-                                    F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    tokens = sets.select("at.*", "copies", "size", F.posexplode("prefix").alias("position", "bucket"))
+    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at"),
+                                        F.first("prefix").alias("prefix"))
+    tokens = distinct.select("at.*", F.posexplode("prefix").alias("position", "bucket"))
     shared = materialize(tokens.withColumn("n", F.count("*").over(Window.partitionBy("bucket")))
-                         .filter("n > 1").drop("n", "size"), "prefixes")
+                         .filter("n > 1").select("bucket", "doc_id", "line", "position",
+                                                 F.lit(1).cast("long").alias("copies")), "prefixes")
     found = links(with_sets(docs, shared_buckets(shared), _line_sets), similarity)
     near = found.filter("first_doc < doc_id or first_doc = doc_id and first_line < line").select(
         F.struct("doc_id", "line").alias("at")).distinct().withColumn("gone", F.lit(True))

@@ -80,8 +80,8 @@ def _children(node: Column) -> Column:
         place = F.pmod(F.xxhash64(node, F.lit(n)), F.lit(PLACES)).cast("int")
         return F.xxhash64(node, place, F.col("places")[place])
 
-    return F.when(F.pmod(F.xxhash64(node), F.lit(SECOND_PLACE)) == 0, F.array(child(1), child(2))).otherwise(
-        F.array(child(1)))
+    return F.when(F.pmod(F.xxhash64(node), F.lit(SECOND_PLACE)) == 0,
+                  F.array_distinct(F.array(child(1), child(2)))).otherwise(F.array(child(1)))
 
 
 def small_nodes(sets: DataFrame, runs: int) -> DataFrame:

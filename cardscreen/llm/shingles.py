@@ -5,7 +5,6 @@ from __future__ import annotations
 from itertools import chain
 
 import numpy as np
-import xxhash
 
 WORDS = 5
 
@@ -20,16 +19,17 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_sets(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, shingle) of each text's different shingles, sorted.
+def shingles(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, shingle) of all shingles in the texts.
 
     A text of fewer than five words, but not none, is one shingle if ``short_ones``
-    and has none otherwise.
+    and has none otherwise. Words are hashed by Python's own hash, for which PySpark
+    gives all workers the same seed; compare shingles made by workers only.
     """
     length = np.fromiter(map(len, texts), np.int64, len(texts))
     if not length.sum():
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    word = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(texts)), np.uint64, length.sum())
+    word = np.fromiter(map(hash, chain.from_iterable(texts)), np.int64, length.sum()).view(np.uint64)
     owner = np.repeat(np.arange(len(texts)), length)
     n = max(0, len(word) - WORDS + 1)
     whole = owner[:n] == owner[len(word) - n:]
@@ -38,10 +38,14 @@ def shingle_sets(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.
         shingle += word[k:k + n] * factor
     owner, shingle = owner[:n][whole], shingle[whole]
     if short_ones and len(short := np.flatnonzero((length > 0) & (length < WORDS))):
-        joined = [xxhash.xxh3_64_intdigest(b" ".join(texts[i])) for i in short]
+        joined = [hash(b" ".join(texts[i])) for i in short]
         owner = np.concatenate([owner, short])
-        shingle = np.concatenate([shingle, np.array(joined, np.uint64)])
-    shingle = mix(shingle)
+        shingle = np.concatenate([shingle, np.array(joined, np.int64).view(np.uint64)])
+    return owner, mix(shingle)
+
+
+def sets(owner: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different shingles, in order of text and shingle."""
     order = np.lexsort((shingle, owner))
     owner, shingle = owner[order], shingle[order]
     new = np.ones(len(owner), bool)
@@ -49,6 +53,10 @@ def shingle_sets(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.
     return owner[new], shingle[new]
 
 
+def shingle_sets(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    return sets(*shingles(texts, short_ones))
+
+
 def set_keys(first: np.ndarray, shingle: np.ndarray) -> list[bytes]:
     """A 128-bit key of each set; ``first`` says where in ``shingle`` the sets begin."""
     sums = np.stack([np.add.reduceat(mix(shingle, seed), first) for seed in (1, 2)], axis=1)
