@@ -118,45 +118,41 @@ def current_rows(ledger: DataFrame) -> DataFrame:
     return keyed.unionByName(ledger.where(F.col("transaction_id").isNull()))
 
 
-def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id",
-                     pinned: bool = False) -> tuple[DataFrame, dict]:
+def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id"
+                     ) -> tuple[DataFrame, dict]:
     """Number rows ``start + 1 .. start + N`` without a global sort or single task.
 
-    Rows are grouped by ``order_col`` (for example the batch day) so that all
-    ids of a group exceed those of every earlier group. The frame is first
-    written to the shared checkpoint folder, which pins each row to a
-    partition, and sorted within partitions by ``order_col``; the row counts per partition and group (metadata:
-    at most partitions x groups rows) give every run of rows its offset, and a
-    row's id is its offset plus its position. ``start`` is the largest id
-    already handed out. ``pinned`` says that ``df`` already reads stored files
-    (whose partitions are stable), so it need not be written again. Returns
-    the numbered frame and the row count per group.
+    Rows are grouped by ``order_col`` (for example the batch) so that all ids of
+    a group exceed those of every earlier group. Each row is written to the
+    shared checkpoint folder together with the task that wrote it and its place
+    there, so the numbers hold however later reads split the files. The counts
+    per group and task give every run of rows its offset; these are summed in
+    Spark. ``start`` is the largest id already handed out. Returns the numbered
+    frame and the row count per group.
     """
     from cardscreen.plans.store import materialize
 
-    spark = df.sparkSession
-    stable = (df if pinned else materialize(df, "ids")).sortWithinPartitions(order_col)
-    pid = F.spark_partition_id()
-    located = stable.select(
-        "*", pid.alias("_pid"),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_pos"))
-    counts = (located.groupBy(order_col, "_pid")
-              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")).collect())
-    counts.sort(key=lambda r: (r[order_col] is not None, r[order_col], r["_pid"]))
-    offsets, per_group, running = [], {}, int(start)
-    for r in counts:
-        offsets.append((r[order_col], r["_pid"], r["_first"], running))
-        running += r["_n"]
-        per_group[r[order_col]] = per_group.get(r[order_col], 0) + r["_n"]
-    key_type = df.schema[order_col].dataType
-    schema = (f"{order_col} {key_type.simpleString()}, _pid int, _first long, _offset long")
-    table = spark.createDataFrame(offsets, schema)
-    joined = located.join(F.broadcast(table), [order_col, "_pid"], "inner") if offsets else \
-        located.withColumn("_offset", F.lit(0)).withColumn("_first", F.lit(0)).limit(0)
-    numbered = joined.select(
-        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias(id_col),
-        *[F.col(c) for c in df.columns])
-    return numbered, per_group
+    located = materialize(df.sortWithinPartitions(order_col).select(
+        "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_place")), "ids")
+    runs = located.groupBy(order_col, "_task").agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    groups = sorted(((r[0], r[1]) for r in runs.groupBy(order_col).agg(F.sum("_n")).collect()),
+                    key=lambda g: (g[0] is not None, g[0]))
+    begins, running = [], int(start)
+    for group, n in groups:
+        begins.append((group, running))
+        running += n
+    order_type = df.schema[order_col].dataType.simpleString()
+    begin = df.sparkSession.createDataFrame(begins, f"_group {order_type}, _begin long")
+    earlier = Window.partitionBy(order_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .join(begin, F.col(order_col).eqNullSafe(F.col("_group")))
+               .select(F.col("_group"), F.col("_task").alias("_run_task"),
+                       (F.col("_begin") + F.col("_before") - F.col("_first") + 1).alias("_offset")))
+    numbered = located.join(offsets, F.col(order_col).eqNullSafe(F.col("_group"))
+                            & (F.col("_task") == F.col("_run_task"))).select(
+        (F.col("_place") + F.col("_offset")).cast("long").alias(id_col), *[F.col(c) for c in df.columns])
+    return numbered, dict(groups)
 
 
 def ledger_rows(valid: DataFrame, processed_through=None) -> DataFrame:

@@ -48,7 +48,7 @@ def hot_groups(df: DataFrame, group_cols: list[str], time_col: str,
     return stats.where(F.col("_n") > F.lit(split_rows)).select(
         *group_cols, "_t0",
         F.greatest(F.lit(1).cast("long"),
-                   (span * F.lit(split_rows) / F.col("_n")).cast("long")).alias("_width"))
+                   (span.cast("double") * split_rows / F.col("_n")).cast("long")).alias("_width"))
 
 
 def split_hot_groups(df: DataFrame, group_cols: list[str], time_col: str,

@@ -102,7 +102,7 @@ def build_history(snapshots: DataFrame, feed: Feed, null_safe: bool = False) ->
                                  feed.values, null_safe)
     stored = materialize(rows.select(*feed.keys, *feed.values, "deleted_flg", "start_dttm",
                                      "end_dttm"), f"{feed.name}-history")
-    history = assign_dense_ids(stored, "start_dttm", pinned=True)[0].select(
+    history = assign_dense_ids(stored, "start_dttm")[0].select(
         "id", *feed.keys, *feed.values, "deleted_flg", "start_dttm", "end_dttm")
     return HistoryBuild(history=history, changes=changes, validation=validation)
 
@@ -171,8 +171,7 @@ class HistoryTable:
         prev_max = self.max_id(base) if base is not None else 0
         cols = [f.name for f in self.schema.fields]
         inserted, per_day = assign_dense_ids(
-            step.where(F.col("_kind") == "inserted").drop("id"), "start_dttm", start=prev_max,
-            pinned=True)
+            step.where(F.col("_kind") == "inserted").drop("id"), "start_dttm", start=prev_max)
         new_max = prev_max + sum(per_day.values())
         d = day.isoformat()
         kept = step.where(F.col("_kind").isin("closed", "open", "change"))
