@@ -15,7 +15,6 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscreen.plans.store import materialize
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -88,13 +87,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 7, blocks: int
 
     ``blocks`` and ``ranges`` bound the counts that the driver and broadcasts
     hold; raise them so that rows / blocks fits a task. Rows equal in all columns
-    get slots of their own. Input columns named shard or slot are replaced.
+    get slots of their own. The rows are read twice and must be the same each time, as
+    those of a stored table are. Input columns named shard or slot are replaced.
     """
     spark = rows.sparkSession
     names = [c for c in rows.columns if c not in ("shard", "slot")]
-    keyed = materialize(
-        rows.select(*names, F.xxhash64(F.lit(seed), *names).alias("_row"))
-        .withColumn("_block", F.pmod("_row", F.lit(blocks))), "blocks")
+    keyed = rows.select(*names, F.xxhash64(F.lit(seed), *names).alias("_row")).withColumn(
+        "_block", F.pmod("_row", F.lit(blocks)))
     # One number per block, whatever the input.
     counts = {r["_block"]: r["n"] for r in keyed.groupBy("_block").agg(F.count("*").alias("n")).collect()}
     order = sorted(counts)
