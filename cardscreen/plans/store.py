@@ -34,6 +34,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.StringType(), False),
 ])
 
+#: Whether Spark removes the shuffle files of a query when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session.
@@ -65,11 +68,20 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
 
     This cuts the lineage in a single job: the frame is computed once and
     written, and later actions (and retries after a lost executor) read the
-    files instead of recomputing the plan.
+    files instead of recomputing the plan. Nothing reads the step's shuffle files
+    after that, so they are freed at once rather than when the session tidies up.
     """
     spark = df.sparkSession
     path = f"{checkpoint_folder(spark).rstrip('/')}/cardscreen-steps/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
