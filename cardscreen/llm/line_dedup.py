@@ -63,7 +63,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def line_prefixes(docs: DataFrame, similarity: float) -> DataFrame:
-    """doc_id, line, key of the line's shingle set and its rarest shingles in order."""
+    """doc_id, line, key and size of the line's shingle set and its rarest shingles in order."""
     rank = np.empty(COUNTERS, np.uint64)
     rank[np.argsort(shingle_counts(docs), kind="stable")] = np.arange(COUNTERS)
     ranks = docs.sparkSession.sparkContext.broadcast(rank)
@@ -85,10 +85,10 @@ def line_prefixes(docs: DataFrame, similarity: float) -> DataFrame:
                 line = owner[first]
                 yield pd.DataFrame({
                     "doc_id": np.array(ids)[line], "line": np.array(numbers)[line], "key": keys,
-                    "prefix": [rare[a:a + p] for a, p in zip(first, prefix)]})
+                    "size": size, "prefix": [rare[a:a + p] for a, p in zip(first, prefix)]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        read, "doc_id long, line int, key binary, prefix array<long>")
+        read, "doc_id long, line int, key binary, size int, prefix array<long>")
 
 
 def _line_sets(text: str, lines: list[int]) -> list[np.ndarray]:
@@ -105,12 +105,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     ship(docs.sparkSession)
     lines = materialize(line_prefixes(docs, similarity), "lines")
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at"),
-                                        F.first("prefix").alias("prefix"))
-    tokens = distinct.select("at.*", F.posexplode("prefix").alias("position", "bucket"))
-    shared = materialize(tokens.withColumn("n", F.count("*").over(Window.partitionBy("bucket")))
-                         .filter("n > 1").select("bucket", "doc_id", "line", "position",
-                                                 F.lit(1).cast("long").alias("copies")), "prefixes")
-    found = links(with_sets(docs, shared_buckets(shared), _line_sets), similarity)
+                                        F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    tokens = distinct.select("at.*", "size", F.posexplode("prefix").alias("position", "bucket"))
+    # Length filter: of a shingle's lines, those whose next shorter or longer one may be similar.
+    by_size = Window.partitionBy("bucket").orderBy("size")
+    shared = materialize(tokens.select(
+        "*", F.lag("size").over(by_size).alias("shorter"), F.lead("size").over(by_size).alias("longer"))
+        .filter((F.col("shorter") >= F.col("size") * similarity - 1e-6)
+                | (F.col("size") >= F.col("longer") * similarity - 1e-6))
+        .select("bucket", "doc_id", "line", "position", F.lit(1).cast("long").alias("copies")), "prefixes")
+    found = materialize(links(with_sets(docs, shared_buckets(shared), _line_sets), similarity), "links")
     near = found.filter("first_doc < doc_id or first_doc = doc_id and first_line < line").select(
         F.struct("doc_id", "line").alias("at")).distinct().withColumn("gone", F.lit(True))
     # Only sets that repeat or match an earlier one can cost a document a line.

@@ -46,7 +46,15 @@ def shingles(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.ndar
 
 def sets(owner: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's different shingles, in order of text and shingle."""
-    order = np.lexsort((shingle, owner))
+    # One packed number sorts much faster than two keys. Shingles that differ only in the bits it drops need both.
+    bits = np.uint64(int(owner.max(initial=0)).bit_length())
+    packed = shingle >> bits
+    if bits:
+        packed |= owner.astype(np.uint64) << (np.uint64(64) - bits)
+    order = np.argsort(packed)
+    packed, ordered = packed[order], shingle[order]
+    if ((packed[1:] == packed[:-1]) & (ordered[1:] != ordered[:-1])).any():
+        order = np.lexsort((shingle, owner))
     owner, shingle = owner[order], shingle[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])
