@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ LOG_SCHEMA = T.StructType([
 
 #: Whether Spark removes the shuffle files of a query when the query ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The setting as it was, then one entry for each write under way.
+_writes: list[str | None] = []
+_writes_lock = threading.Lock()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -63,6 +68,23 @@ def work_root(spark: SparkSession, name: str = "cardscreen") -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that start meanwhile free their shuffle files at their end; threads may overlap."""
+    with _writes_lock:
+        if not _writes:
+            _writes.append(spark.conf.get(FREE_SHUFFLES))
+        _writes.append(None)
+        spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _writes.pop()
+            if len(_writes) == 1:
+                spark.conf.set(FREE_SHUFFLES, _writes.pop())
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
 
@@ -73,15 +95,8 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_folder(spark).rstrip('/')}/cardscreen-steps/{label}-{uuid.uuid4().hex}"
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
+    with _shuffles_freed(spark):
         df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
