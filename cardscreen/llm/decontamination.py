@@ -31,7 +31,7 @@ BLOCK_CHARS = 8_000_000
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Bytes of words stay, A-Z in lower case; all others become spaces.
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
                else 32 for b in range(256))
 
 RESULT = ("doc_id long, text string, n_words long, n_hit long, items array<string>, "
@@ -39,7 +39,7 @@ RESULT = ("doc_id long, text string, n_words long, n_hit long, items array<strin
 
 
 def words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_LOWER).split()
+    return (text or "").encode("utf-8", "replace").translate(LOWER).split()
 
 
 class Phrases:

@@ -15,9 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscreen.llm.decontamination import words
 from cardscreen.llm.set_links import links, shared_buckets, with_sets
-from cardscreen.llm.shingles import set_keys, sets, shingle_sets, shingles
+from cardscreen.llm.shingles import CHUNK_BYTES, set_keys, sets, shingle_sets, shingles
 from cardscreen.plans.store import materialize
 from cardscreen.shipping import ship
 
@@ -25,19 +24,18 @@ SIMILARITY = 0.8
 #: Shingles are counted in so many groups, by hash; the counts only set an order.
 COUNTERS = 1 << 16
 _GROUP = np.uint64(COUNTERS - 1)
-_CHUNK_WORDS = 1_000_000
 
 
 def _chunks(batch: pd.DataFrame) -> Iterator[tuple[list, list, list]]:
-    """Some documents' lines at a time: doc_ids, line numbers and words."""
+    """Some documents' lines at a time: doc_ids, line numbers and the lines in UTF-8."""
     ids, numbers, texts, size = [], [], [], 0
     for doc_id, text in zip(batch["doc_id"], batch["text"]):
-        for number, line in enumerate((text or "").split("\n")):
-            ids.append(doc_id)
-            numbers.append(number)
-            texts.append(words(line))
-            size += len(texts[-1])
-        if size >= _CHUNK_WORDS:
+        lines = (text or "").encode("utf-8", "replace").split(b"\n")
+        ids += [doc_id] * len(lines)
+        numbers += range(len(lines))
+        texts += lines
+        size += len(text or "")
+        if size >= CHUNK_BYTES:
             yield ids, numbers, texts
             ids, numbers, texts, size = [], [], [], 0
     if ids:
@@ -92,8 +90,8 @@ def line_prefixes(docs: DataFrame, similarity: float) -> DataFrame:
 
 
 def _line_sets(text: str, lines: list[int]) -> list[np.ndarray]:
-    all_lines = text.split("\n")
-    owner, shingle = shingle_sets([words(all_lines[i]) for i in lines], short_ones=False)
+    all_lines = text.encode("utf-8", "replace").split(b"\n")
+    owner, shingle = shingle_sets([all_lines[i] for i in lines], short_ones=False)
     return np.split(shingle, np.searchsorted(owner, np.arange(1, len(lines))))
 
 

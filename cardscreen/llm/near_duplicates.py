@@ -18,9 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.llm.decontamination import words
 from cardscreen.llm.set_links import connected, links, shared_buckets, with_sets
-from cardscreen.llm.shingles import mix, set_keys, shingle_sets
+from cardscreen.llm.shingles import CHUNK_BYTES, mix, set_keys, shingle_sets
 from cardscreen.plans.store import materialize
 from cardscreen.shipping import ship
 
@@ -48,7 +47,7 @@ def sampled_sets(docs: DataFrame) -> DataFrame:
     ship(docs.sparkSession)
     factors = [int(f) | 1 for f in mix(np.arange(PLACES, dtype=np.uint64), 3)]
 
-    def sample(texts: list[list[bytes]]) -> tuple[list, list]:
+    def sample(texts: list[bytes]) -> tuple[list, list]:
         owner, shingle = shingle_sets(texts)
         keys, places = [None] * len(texts), [None] * len(texts)
         if len(owner):
@@ -63,9 +62,9 @@ def sampled_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts, size, begun = [], 0, 0
             for i, text in enumerate(batch["text"]):
-                texts.append(words(text))
+                texts.append((text or "").encode("utf-8", "replace"))
                 size += len(texts[-1])
-                if size >= 1_000_000 or i + 1 == len(batch):
+                if size >= CHUNK_BYTES or i + 1 == len(batch):
                     keys, places = sample(texts)
                     yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[begun:i + 1], "key": keys, "places": places})
                     texts, size, begun = [], 0, i + 1
@@ -119,7 +118,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                .join(classes.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id")
                .withColumn("position", F.lit(0)))
     found = materialize(links(with_sets(
-        docs, members, lambda text, _: [shingle_sets([words(text)])[1]]), similarity), "links")
+        docs, members, lambda text, _: [shingle_sets([text.encode("utf-8", "replace")])[1]]), similarity), "links")
     roots = connected(found.select(F.col("doc_id").alias("a"), F.col("root_doc").alias("b")))
     linked = found.groupBy(F.col("doc_id").alias("first_id")).agg(F.sum("links").alias("links"))
     told = (classes.drop("places").join(linked, "first_id", "left")

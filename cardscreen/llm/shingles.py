@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from functools import cache
 
 import numpy as np
 
+from cardscreen.llm.decontamination import LOWER
+
 WORDS = 5
+#: Text to turn into shingles at a time.
+CHUNK_BYTES = 4_000_000
 
 _FACTORS = np.array([1, *(pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, WORDS))], np.uint64)
+_BASE = 0xD1342543DE82EF95
+#: Bytes hashed at a time, so that the running sums stay small.
+_BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -19,17 +26,45 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, shingle) of all shingles in the texts.
+_BYTES = mix(np.arange(256, dtype=np.uint64), 4)
+
+
+@cache
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the base and of its inverse."""
+    return tuple(np.cumprod(np.full(n, x, np.uint64)) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(first byte, hash) of each word in bytes where spaces part the words.
+
+    A word's hash is a polynomial in its bytes: a difference of two running sums.
+    """
+    begins, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    while at < len(data):
+        stop = data.find(b" ", at + _BLOCK)
+        stop = len(data) if stop < 0 else stop
+        char = np.frombuffer(data, np.uint8, stop - at, at)
+        edge = np.flatnonzero(np.diff(char != 32, prepend=False, append=False))
+        begin, end = edge[::2], edge[1::2]
+        power, inverse = _powers(1 << len(char).bit_length())
+        total = np.zeros(len(char) + 1, np.uint64)
+        np.cumsum(_BYTES[char] * power[:len(char)], out=total[1:])
+        begins.append(begin + at)
+        hashes.append(mix((total[end] - total[begin]) * inverse[begin]))
+        at = stop
+    return np.concatenate(begins), np.concatenate(hashes)
+
+
+def shingles(texts: list[bytes], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, shingle) of all shingles in the texts, given in UTF-8.
 
     A text of fewer than five words, but not none, is one shingle if ``short_ones``
-    and has none otherwise. Words are hashed by Python's own hash, for which PySpark
-    gives all workers the same seed; compare shingles made by workers only.
+    and has none otherwise.
     """
-    length = np.fromiter(map(len, texts), np.int64, len(texts))
-    if not length.sum():
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    word = np.fromiter(map(hash, chain.from_iterable(texts)), np.int64, length.sum()).view(np.uint64)
+    begin, word = word_hashes(b" ".join(texts).translate(LOWER))
+    bounds = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
+    length = np.diff(np.searchsorted(begin, bounds), prepend=0)
     owner = np.repeat(np.arange(len(texts)), length)
     n = max(0, len(word) - WORDS + 1)
     whole = owner[:n] == owner[len(word) - n:]
@@ -37,10 +72,12 @@ def shingles(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.ndar
     for k, factor in enumerate(_FACTORS):
         shingle += word[k:k + n] * factor
     owner, shingle = owner[:n][whole], shingle[whole]
-    if short_ones and len(short := np.flatnonzero((length > 0) & (length < WORDS))):
-        joined = [hash(b" ".join(texts[i])) for i in short]
-        owner = np.concatenate([owner, short])
-        shingle = np.concatenate([shingle, np.array(joined, np.int64).view(np.uint64)])
+    if short_ones:
+        first = np.cumsum(length) - length
+        for size in range(1, WORDS):
+            short = np.flatnonzero(length == size)
+            owner = np.concatenate([owner, short])
+            shingle = np.concatenate([shingle, sum(word[first[short] + k] * _FACTORS[k] for k in range(size))])
     return owner, mix(shingle)
 
 
@@ -61,7 +98,7 @@ def sets(owner: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner[new], shingle[new]
 
 
-def shingle_sets(texts: list[list[bytes]], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[bytes], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
     return sets(*shingles(texts, short_ones))
 
 
