@@ -1,8 +1,8 @@
 """The five fraud rules and the report that unions their hits.
 
 Every rule screens *batches*: the rows a screening run has not seen yet,
-tagged with ``batch_date`` and the run instant ``report_dt``. Windows and
-groups partition by batch, so one call can screen a single new batch (the
+tagged with their ``file_name`` and the run instant ``report_dt``. Windows and
+groups partition by file, so one call can screen a single new batch (the
 daily run) or every batch of a period at once (a backfill) with the same
 result. Dimensions are joined as they stood at each batch's run: a history
 version matches when it is live at ``report_dt``.
@@ -42,7 +42,10 @@ def row_order() -> list:
     return [F.col(c).asc_nulls_last() for c in ORDER_COLUMNS]
 
 SCREEN_COLUMNS = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type",
-                  "oper_result", "terminal", "batch_date", "report_dt"]
+                  "oper_result", "terminal", "file_name", "batch_date", "report_dt"]
+
+# Each delivered file is screened as a batch of its own.
+CARD_BATCH = ["file_name", "card_num"]
 
 
 def _report(df: DataFrame, label: str) -> DataFrame:
@@ -53,7 +56,7 @@ def _report(df: DataFrame, label: str) -> DataFrame:
 
 def card_day_firsts(txns: DataFrame) -> DataFrame:
     """Earliest transaction per batch, card and transaction day (pre-aggregation)."""
-    return txns.groupBy("batch_date", "report_dt", "card_num",
+    return txns.groupBy(*CARD_BATCH, "report_dt",
                         F.to_date("transaction_date").alias("txn_day")).agg(
         F.min("transaction_date").alias("first_dt"))
 
@@ -72,7 +75,7 @@ def _owned(card_days: DataFrame, owners: DataFrame, condition_col: str) -> DataF
 
 
 def _first_per_person(pairs: DataFrame, label: str) -> DataFrame:
-    firsts = pairs.groupBy("report_dt", "passport", "fio", "phone").agg(
+    firsts = pairs.groupBy("file_name", "report_dt", "passport", "fio", "phone").agg(
         F.min("first_dt").alias("event_dt"))
     return _report(firsts, label)
 
@@ -128,12 +131,12 @@ def sliced(txns: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataF
 
     Returns the tagged rows and whether any group was split.
     """
-    return split_hot_groups(txns, ["batch_date", "card_num"], "transaction_date", split_rows)
+    return split_hot_groups(txns, CARD_BATCH, "transaction_date", split_rows)
 
 
 def card_previous_city(txns_with_city: DataFrame, carry: bool = True) -> DataFrame:
     """Previous transaction time and city of the same card within the batch."""
-    return ordered_lags(txns_with_city, ["batch_date", "card_num"], row_order(), [
+    return ordered_lags(txns_with_city, CARD_BATCH, row_order(), [
         Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)], carry)
 
 
@@ -163,7 +166,7 @@ def ladder_steps(txns: DataFrame, direction: str = "rising", carry: bool = True)
     if direction not in ("rising", "falling"):
         raise ValueError(f"unknown ladder direction {direction!r}")
     kept = txns.where(F.col("oper_type") != F.lit(schemas.DEPOSIT))
-    with_prev = ordered_lags(kept, ["batch_date", "card_num", "oper_type"], row_order(),
+    with_prev = ordered_lags(kept, [*CARD_BATCH, "oper_type"], row_order(),
                              [Lag("prev_amount", "amount", 1)], carry)
     step = (F.col("prev_amount") < F.col("amount")) if direction == "rising" else (
         F.col("prev_amount") > F.col("amount"))
@@ -177,7 +180,7 @@ def ladder_windows(steps: DataFrame, carry: bool = True) -> DataFrame:
     lags = [Lag(f"up_{k}", "up", k) for k in range(1, back + 1)]
     lags += [Lag(f"ok_{k}", "ok", k) for k in range(1, back + 1)]
     lags += [Lag("third_prev_date", "transaction_date", back)]
-    w = ordered_lags(steps, ["batch_date", "card_num"], row_order(), lags, carry)
+    w = ordered_lags(steps, CARD_BATCH, row_order(), lags, carry)
     rise = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"up_{k}"), F.lit(0))
                                        for k in range(1, back + 1)], F.col("up"))
     oks = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"ok_{k}"), F.lit(0))

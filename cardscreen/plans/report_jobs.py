@@ -307,7 +307,7 @@ def card_third_prev_time(spark: SparkSession, folder: str) -> DataFrame:
     s = Screening(spark, folder)
     tagged, split = rules.sliced(s.screening_rows, s.split_rows)
     rows = tagged.where(F.col("oper_type") != schemas.DEPOSIT)
-    w = ordered_lags(rows, ["batch_date", "card_num"], rules.row_order(),
+    w = ordered_lags(rows, rules.CARD_BATCH, rules.row_order(),
                      [Lag("third_prev_date", "transaction_date", 3)], split)
     return w.select("transaction_id", "card_num", "batch_date", "transaction_date",
                     "third_prev_date",

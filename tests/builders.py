@@ -29,12 +29,13 @@ def owners(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def screening(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Ledger rows: (id, timestamp, amount, card, type, result, terminal, batch day)."""
+    """Ledger rows: (id, timestamp, amount, card, type, result, terminal, batch day), one file a day."""
     schema = ("transaction_id string, transaction_date timestamp_ntz, amount decimal(18,2), "
               "card_num string, oper_type string, oper_result string, terminal string, "
               "batch_date date")
     fixed = [(r[0], r[1], None if r[2] is None else Decimal(str(r[2])), *r[3:]) for r in rows]
-    return spark.createDataFrame(fixed, schema)
+    return spark.createDataFrame(fixed, schema).withColumn(
+        "file_name", F.date_format("batch_date", "'transactions_'ddMMyyyy'.txt'"))
 
 
 def terminal_history(spark: SparkSession, rows: list[tuple]) -> DataFrame:

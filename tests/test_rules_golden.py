@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import DAY, at, empty_blacklist, owners, screening, terminal_history
 from cardscreen import schemas
@@ -154,3 +155,20 @@ def test_report_is_bag_union_of_rules(spark):
     report = rules.fraud_report(rows, own, terms, empty_blacklist(spark))
     labels = sorted(r.event_type for r in report.collect())
     assert labels == sorted([schemas.LABEL_EXPIRED_PASSPORT, schemas.LABEL_AMOUNT_LADDER])
+
+
+def test_two_files_of_one_day_are_screened_apart(spark):
+    rows = screening(spark, [
+        ("1", at(0), 10, "c1", "PAYMENT", "SUCCESS", "T1", DAY),
+        ("2", at(5), 10, "c1", "PAYMENT", "SUCCESS", "T2", DAY)])
+    terms = terminal_history(spark, [("T1", "Omsk"), ("T2", "Tomsk")])
+    own = owners(spark, [dict(card_num="c1", full_name="A B", passport_num="1", phone="2",
+                              passport_valid_to=dt.date(2020, 1, 1), account_valid_to=dt.date(2030, 1, 1))])
+
+    def labels(txns):
+        report = rules.fraud_report(txns, own, terms, empty_blacklist(spark))
+        return sorted(r.event_type for r in report.collect())
+
+    apart = rows.withColumn("file_name", F.concat("transaction_id", F.lit("_01012024.txt")))
+    assert labels(rows) == sorted([schemas.LABEL_EXPIRED_PASSPORT, schemas.LABEL_CITY_HOP])
+    assert labels(apart) == [schemas.LABEL_EXPIRED_PASSPORT] * 2
