@@ -2,7 +2,7 @@
 
 Each ``<job>.sql`` file reads the input tables by their names and returns the
 rows the job of the same name must return, as a bag. The tests run both and
-compare.
+compare. Jobs that reach the same report by another way share its file.
 """
 
 from __future__ import annotations
@@ -10,8 +10,11 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
+SAME_REPORT = ("backfill_rerun", "daily_screening_run", "report_sorted", "resume_after_stop",
+               "stream_screening_run")
 
 
 def reference_sql() -> dict[str, str]:
     """Job name to its reference SQL text."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(HERE.glob("*.sql"))}
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in sorted(HERE.glob("*.sql"))}
+    return texts | dict.fromkeys(SAME_REPORT, texts["fraud_report_batch"])
