@@ -48,7 +48,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         seen = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, _, texts in _chunks(batch):
-                shingle = shingles(texts, short_ones=False)[1]
+                shingle = shingles(texts)[1]
                 seen += np.bincount((shingle & _GROUP).astype(np.int64), minlength=COUNTERS)
         group = np.flatnonzero(seen)
         yield pd.DataFrame({"shingles": group, "n": seen[group]})
@@ -69,7 +69,7 @@ def line_prefixes(docs: DataFrame, similarity: float) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, numbers, texts in _chunks(batch):
-                owner, shingle = shingles(texts, short_ones=False)
+                owner, shingle = shingles(texts)
                 if not len(owner):
                     continue
                 # The group's rank in place of its number: still one number per shingle, now in order of rarity.
@@ -80,6 +80,8 @@ def line_prefixes(docs: DataFrame, similarity: float) -> DataFrame:
                 keys = set_keys(first, shingle)
                 rare = shingle.view(np.int64)
                 prefix = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+                # One shingle more or less is too much for a small set: only equal ones match it, by their key.
+                prefix[size < similarity * (size + 1) - 1e-6] = 0
                 line = owner[first]
                 yield pd.DataFrame({
                     "doc_id": np.array(ids)[line], "line": np.array(numbers)[line], "key": keys,
@@ -91,7 +93,7 @@ def line_prefixes(docs: DataFrame, similarity: float) -> DataFrame:
 
 def _line_sets(text: str, lines: list[int]) -> list[np.ndarray]:
     all_lines = text.encode("utf-8", "replace").split(b"\n")
-    owner, shingle = shingle_sets([all_lines[i] for i in lines], short_ones=False)
+    owner, shingle = shingle_sets([all_lines[i] for i in lines])
     return np.split(shingle, np.searchsorted(owner, np.arange(1, len(lines))))
 
 
@@ -126,9 +128,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with ``text`` less its repeated lines, and ``n_removed``.
 
-    Lines of fewer than five words stay: they hold no shingle, and headings and the
-    like repeat rightly. A null text stays null; a text of which every line goes
-    becomes empty. Rows that share an id should share their text. Other columns are
+    A line of fewer than five words is one shingle, so it goes if an earlier line has
+    the same words. Lines without words, such as blank ones and rules, stay. A null
+    text stays null; a text of which every line goes becomes empty. Rows that share an id should share their text. Other columns are
     kept, but for one named n_removed.
     """
     names = [c for c in docs.columns if c != "n_removed"]

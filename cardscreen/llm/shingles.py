@@ -56,11 +56,10 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(begins), np.concatenate(hashes)
 
 
-def shingles(texts: list[bytes], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(text number, shingle) of all shingles in the texts, given in UTF-8.
 
-    A text of fewer than five words, but not none, is one shingle if ``short_ones``
-    and has none otherwise.
+    A text of fewer than five words, but not none, is one shingle.
     """
     begin, word = word_hashes(b" ".join(texts).translate(LOWER))
     bounds = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
@@ -72,12 +71,11 @@ def shingles(texts: list[bytes], short_ones: bool = True) -> tuple[np.ndarray, n
     for k, factor in enumerate(_FACTORS):
         shingle += word[k:k + n] * factor
     owner, shingle = owner[:n][whole], shingle[whole]
-    if short_ones:
-        first = np.cumsum(length) - length
-        for size in range(1, WORDS):
-            short = np.flatnonzero(length == size)
-            owner = np.concatenate([owner, short])
-            shingle = np.concatenate([shingle, sum(word[first[short] + k] * _FACTORS[k] for k in range(size))])
+    first = np.cumsum(length) - length
+    for size in range(1, WORDS):
+        short = np.flatnonzero(length == size)
+        owner = np.concatenate([owner, short])
+        shingle = np.concatenate([shingle, sum(word[first[short] + k] * _FACTORS[k] for k in range(size))])
     return owner, mix(shingle)
 
 
@@ -98,8 +96,8 @@ def sets(owner: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner[new], shingle[new]
 
 
-def shingle_sets(texts: list[bytes], short_ones: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    return sets(*shingles(texts, short_ones))
+def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return sets(*shingles(texts))
 
 
 def set_keys(first: np.ndarray, shingle: np.ndarray) -> list[bytes]:

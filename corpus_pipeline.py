@@ -20,9 +20,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents less their repeated lines; those of which nothing is left go."""
+    """Documents less their repeated lines; those of which no word is left go."""
     left = line_dedup.remove_repeated_lines(docs).filter(
-        (F.col("n_removed") == 0) | F.regexp_like("text", F.lit(r"\S")))
+        (F.col("n_removed") == 0) | F.regexp_like("text", F.lit(r"[0-9A-Za-z]|[^\x00-\x7F]")))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

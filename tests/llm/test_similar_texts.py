@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from cardscreen.llm import line_dedup, near_duplicates
 from cardscreen.llm.decontamination import words
 
 
-def shingles(text: str, short_ones: bool = True) -> frozenset:
+def shingles(text: str) -> frozenset:
     w = words(text)
     if len(w) < 5:
-        return frozenset([tuple(w)] if w and short_ones else [])
+        return frozenset([tuple(w)] if w else [])
     return frozenset(tuple(w[i:i + 5]) for i in range(len(w) - 4))
 
 
@@ -51,16 +52,24 @@ def test_no_documents(spark, documents):
 
 def test_repeated_lines_equal_brute_force(spark, documents, prose):
     r = random.Random(5)
-    pool = [t for base in range(8) for t in variants(prose, base, 6, base)] + ["a b", "five words make a shingle", ""]
+    pool = [t for base in range(8) for t in variants(prose, base, 6, base)] + ["a b", "A, b!", "five words make a shingle", "---", ""]
     texts = [None, "", *("\n".join(r.choice(pool) for _ in range(r.randint(1, 6))) for _ in range(25))]
     seen, want = [], {}
     for i, t in enumerate(texts):
         kept = []
         for line in (t or "").split("\n"):
-            s = shingles(line, short_ones=False)
+            s = shingles(line)
             if not any(alike(s, e) for e in seen):
                 kept.append(line)
             seen.append(s)
         want[i] = None if t is None else "\n".join(kept)
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(documents(texts)).collect()}
     assert got == want
+
+
+def test_repeated_document_leaves_no_stub(spark, documents, prose):
+    text = f"Title\n{prose(30, 1)}\n---\n\n今日は天気が良いので散歩に行きました。\nThe end."
+    texts = [text, text, "title\nnew words", "---", None]
+    got = {r["doc_id"]: r["text"] for r in
+           corpus_pipeline.drop_repeated_lines(spark, documents(texts), "").collect()}
+    assert got == {0: text, 2: "new words", 3: "---", 4: None}
