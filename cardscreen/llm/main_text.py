@@ -120,17 +120,28 @@ def best_stretch(page: Page, costs: dict[str, float], usual: float) -> tuple[int
     return best_range
 
 
+def widened(stretch: tuple[int, int], mains: list[tuple[int, int]]) -> tuple[int, int]:
+    """The stretch with the smallest marked range around it, or else around each of its ends."""
+    low, high = stretch
+    if low == high:
+        return stretch
+
+    def around(first: int, last: int) -> list[tuple[int, int]]:
+        return sorted((m for m in mains if m[0] <= first and last < m[1]), key=lambda m: m[1] - m[0])[:1]
+
+    ranges = [stretch, *(around(low, high - 1) or around(low, low) + around(high - 1, high - 1))]
+    return min(a for a, _ in ranges), max(b for _, b in ranges)
+
+
 def extract(page: str | None, costs: dict[str, float], usual: float = 1.0) -> str:
     """The main text, one line per block; empty if the page has none.
 
-    Where the best stretch lies in an element that marks main text, all of that
-    element counts, so that short first and last blocks are not lost.
+    Where the best stretch lies in an element that marks main text, or begins or
+    ends in one, all of that element counts too, so that short first and last blocks
+    are not lost. Marks never make the stretch shorter.
     """
     parsed = parse(page or "")
-    low, high = best_stretch(parsed, costs, usual)
-    around = [(min(b, high) - max(a, low), a, b) for a, b in parsed.mains]
-    if around and (best := max(around))[0] > 0:
-        low, high = best[1:]
+    low, high = widened(best_stretch(parsed, costs, usual), parsed.mains)
     blocks: dict[int, list[str]] = {}
     for part in parsed.parts[low:high]:
         if not isinstance(part, str):
