@@ -3,13 +3,15 @@
 Words score one point, tags cost what they cost on labelled pages: a tag found
 mostly outside of main texts is dear, one found mostly inside is cheap. A linear
 scan finds the stretch with the highest total. Elements that never hold main text,
-such as menus and forms, neither score nor appear in the result.
+such as menus, neither score nor appear in the result. Nor do forms and elements named
+like an aside, unless they hold marked main text or most of the page's words.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -34,8 +36,8 @@ BLOCKS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section "
     "summary table tbody td tfoot th thead tr ul".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("nav header footer aside form button select dialog menu head".split())
-#: Parts of class, id and role names that mark an element as such.
+ASIDE = frozenset("nav header footer aside button select dialog menu head".split())
+#: Parts of class, id and role names that hint at such an element.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies disclaimer footer header masthead menu modal nav navbar "
@@ -44,6 +46,8 @@ ASIDE_NAMES = frozenset(
 #: Elements that hold the main text where a page marks it.
 MAIN = frozenset({"article", "main"})
 NEVER_ASIDE = MAIN | {"html", "body"}
+#: Share of a page's words above which an element is no aside: on pages without marked main text, and with it elsewhere.
+MOST = (0.5, 0.9)
 
 
 @dataclass
@@ -54,10 +58,8 @@ class Page:
     mains: list[tuple[int, int]] = field(default_factory=list)  # ranges of parts inside MAIN
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    if name in ASIDE:
-        return True
-    if name in NEVER_ASIDE or "=" not in attributes:
+def _named_aside(attributes: str) -> bool:
+    if "=" not in attributes:
         return False
     named = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m))).lower()
     return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
@@ -81,20 +83,38 @@ def parse(page: str) -> Page:
         elif opened.get(name):
             closed_at[opened[name].pop()] = i
 
+    marks = [i for i, (name, closing, attributes) in enumerate(tags)
+             if name in MAIN and not closing and i in closed_at and not _named_aside(attributes)]
+    words, aside_to = [0], -1  # words before each tag, without those in ASIDE
+    for i, text in enumerate(texts):
+        words.append(words[-1] + (len(text.split()) if i > aside_to else 0))
+        if i < len(tags) and i > aside_to and tags[i][0] in ASIDE and not tags[i][1]:
+            aside_to = closed_at.get(i, aside_to)
+
+    def is_aside(i: int) -> bool:
+        name, _, attributes = tags[i]
+        if name in ASIDE:
+            return True
+        if name in NEVER_ASIDE or not (name == "form" or _named_aside(attributes)):
+            return False
+        end = closed_at[i]
+        holds_mark = bisect(marks, i) < bisect(marks, end)
+        return not holds_mark and words[end + 1] - words[i + 1] <= MOST[bool(marks)] * words[-1]
+
     out, block, skip_to, begun = Page(), 0, -1, {}
     for i, text in enumerate(texts):
         if text and i > skip_to:
             out.parts.append((block, text))
         if i == len(tags):
             break
-        name, closing, attributes = tags[i]
+        name, closing, _ = tags[i]
         if name in BLOCKS:
             block += 1
         elif name == "br" and i > skip_to:
             out.parts.append((block, " "))
         if i <= skip_to or not name:
             continue
-        if not closing and i in closed_at and _is_aside(name, attributes):
+        if not closing and i in closed_at and is_aside(i):
             skip_to = closed_at[i]
             continue
         if name in MAIN and i in closed_at:

@@ -19,3 +19,19 @@ def test_marked_elements_widen_the_text(prose):
     links = "<ul>" + "<li><a>more</a></li>" * 5 + "</ul>"
     text = f"<main>{links}<article><p>By</p><a></a><p>{prose(40, 1)}</p><a></a><p>End</p></article>{links}</main>"
     assert extract(text, COSTS) == f"By\n{prose(40, 1)}\nEnd"
+
+
+def test_names_and_forms_around_the_text_do_not_hide_it(prose):
+    text, menu = prose(40, 1), f'<div class="menu"><p>{prose(30, 2)}</p></div>'
+    for around in ('<div class="content has-sidebar">{}</div>', '<div id="search-results">{}</div>',
+                   '<form id="aspnetForm">{}</form>'):
+        assert extract(f"<body>{around.format(f'{menu}<p>{text}</p>')}</body>", COSTS) == text
+        page = f"<body>{around.format(f'<article><p>{text}</p></article>')}{menu * 3}</body>"
+        assert extract(page, COSTS) == text
+
+
+def test_small_asides_stay_out(prose):
+    text = prose(60, 1)
+    aside = ('<form><p>Your name and address</p></form>'
+             '<div class="comments"><article class="comment"><p>I like this text</p></article></div>')
+    assert extract(f"<body><p>{text}</p>{aside}</body>", COSTS) == text
