@@ -63,7 +63,10 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """doc_id with the counts that the rules use. A null text has no words."""
+    """doc_id with the counts that the rules use. A null text has no words.
+
+    Marks count as letters: many scripts write vowels as marks.
+    """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]")))
 
@@ -72,7 +75,7 @@ def measures(docs: DataFrame) -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             F.length(solid).cast("long").alias("word_chars"),
             (F.length(solid) - F.length(F.regexp_replace(solid, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            F.length(F.regexp_replace(solid, r"\P{L}+", "")).cast("long").alias("n_letters"),
+            F.length(F.regexp_replace(solid, r"[^\p{L}\p{M}]+", "")).cast("long").alias("n_letters"),
             F.length(F.regexp_replace(solid, r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
             _repeated_words(words).cast("long").alias("n_repeat_words")))
 
