@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscreen.llm import (decontamination, line_dedup, main_text, near_duplicates, packing,
-                            personal_data, quality_rules, sharding, warc)
+from cardscreen.llm import (chat, decontamination, line_dedup, main_text, near_duplicates, packing,
+                            personal_data, prefix_tree, quality_rules, sharding, warc)
 from cardscreen.plans.store import materialize
 
 SHARDS = 40
@@ -92,3 +96,44 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(end_id, ends_sha256) of each run of conversations with the same turns, in order of conv_id."""
+    turns = first = digest = None
+    for batch in batches:
+        done = []
+        for key, conv_id in zip(batch["key"], batch["conv_id"]):
+            if key != turns:
+                if digest:
+                    done.append((first, digest.hexdigest()))
+                turns, first, digest = key, conv_id, hashlib.sha256(str(conv_id).encode())
+            else:
+                digest.update(f",{conv_id}".encode())
+        yield pd.DataFrame(done, columns=["end_id", "ends_sha256"])
+    if digest:
+        yield pd.DataFrame([(first, digest.hexdigest())], columns=["end_id", "ends_sha256"])
+
+
+def conversation_tree(records: DataFrame) -> DataFrame:
+    """The tree of shared beginnings, with a digest of the conversations that end at each node."""
+    sequences = materialize(prefix_tree.turn_sequences(records), "sequences")
+    ends = sequences.select(F.md5("ids").alias("key"), "conv_id").repartition("key").sortWithinPartitions(
+        "key", "conv_id").mapInPandas(_digests, "end_id long, ends_sha256 string")
+    return prefix_tree.prefix_tree(sequences).join(ends, "end_id", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) as training text, described by what reads back from it."""
+    records = chat.canonical_turns(chat.gather_turns(rows))
+    return (chat.format_chat(records)
+            .withColumn("read", chat.read_chat(F.col("formatted")))
+            .withColumn("learned", chat.read_loss())
+            .select("conv_id", F.size("read").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join(F.transform("read", lambda t: F.concat(
+                        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+                    F.length("learned").cast("long").alias("loss_chars"),
+                    F.sha2("learned", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))
