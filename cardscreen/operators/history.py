@@ -60,10 +60,28 @@ def snapshot_validation(snapshots: DataFrame, keys: list[str], required: list[st
          & (F.col("null_required") == 0)).alias("accepted"))
 
 
-def accepted_rows(snapshots: DataFrame, validation: DataFrame) -> DataFrame:
-    """Snapshot rows of the files that passed validation."""
-    ok = validation.where("accepted").select("file_name")
-    return snapshots.join(F.broadcast(ok), "file_name", "left_semi")
+def day_verdicts(snapshots: DataFrame, keys: list[str], required: list[str],
+                 latest_by: str | None = None) -> DataFrame:
+    """Per business day, whether its snapshot may be merged (``merged``).
+
+    A day's snapshot is all its rows, whichever files brought them. It is refused
+    whole if a key or a required value is NULL, or if a key comes twice, unless
+    ``latest_by`` names the column that tells which of its rows counts.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in keys + required])
+    per_key = snapshots.groupBy("snapshot_date", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(missing).alias("_missing"))
+    bad = F.col("_missing") if latest_by else F.col("_missing") | (F.col("_n") > 1)
+    return per_key.groupBy("snapshot_date").agg((~F.max(bad)).alias("merged"))
+
+
+def one_row_per_key(snapshots: DataFrame, keys: list[str], values: list[str],
+                    latest_by: str | None = None) -> DataFrame:
+    """Keys and values of mergeable snapshots, one row per day and key."""
+    if latest_by is None:
+        return snapshots.select("snapshot_date", *keys, *values)
+    return snapshots.groupBy("snapshot_date", *keys).agg(
+        *[F.max_by(v, latest_by).alias(v) for v in values])
 
 
 @dataclass

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.functions import file_day
-from cardscreen.plans.daily import DailyJob, StopRequested
+from cardscreen.plans.daily import DAY_COUNTS, DailyJob, StopRequested
 from cardscreen.plans.ledger_store import FileRegistry
 from cardscreen.plans.store import work_root
 from cardscreen.sources.tables import Inputs
@@ -26,6 +27,25 @@ def daily_screening_run(spark: SparkSession, folder: str) -> DataFrame:
     return job.report_rows()
 
 
+def run_day(spark: SparkSession, inputs: Inputs, root: str, day: dt.date) -> DataFrame:
+    """Run one day on the state that earlier calls left under ``root``; what the day's run did.
+
+    Nothing but the stored tables is needed from those calls. A day already done is
+    only reported.
+    """
+    job = DailyJob(spark, inputs, root)
+    if day.isoformat() not in job.committed_days():
+        job.run_day(day)
+    return spark.createDataFrame([job.day_counts(day)], DAY_COUNTS)
+
+
+def daily_runs_on_kept_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered day in a call of its own, on the tables earlier calls left; one row per day."""
+    inputs, root = Inputs(spark, folder), work_root(spark, "daily")
+    done = [run_day(spark, inputs, root, day) for day in DailyJob(spark, inputs, root).delivered()]
+    return reduce(DataFrame.unionByName, done, spark.createDataFrame([], DAY_COUNTS))
+
+
 def screen_one_batch(spark: SparkSession, folder: str, day: dt.date = SCREEN_DAY) -> DataFrame:
     """Screen the batch of ``day`` against the state the earlier days left; its report rows."""
     job = DailyJob(spark, Inputs(spark, folder))
@@ -79,7 +99,3 @@ def ingested_file_registry(spark: SparkSession, folder: str) -> DataFrame:
         for lines, kind in feeds:
             registry.record(lines, kind)
     return registry.read().select("file_name", "kind", "business_date", "line_count")
-
-
-
-

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardscreen import schemas
-from cardscreen.operators.history import accepted_rows, fold_history, merge_snapshot, \
+from cardscreen.operators.history import day_verdicts, fold_history, merge_snapshot, one_row_per_key, \
     snapshot_validation
 from cardscreen.operators.ledger import assign_dense_ids
 from cardscreen.plans.store import VersionedTable, materialize
@@ -26,29 +26,26 @@ from cardscreen.plans.store import VersionedTable, materialize
 
 @dataclass(frozen=True)
 class Feed:
-    """A snapshot feed: its key, value and required columns."""
+    """A snapshot feed: its key, value and required columns.
+
+    Of a key's rows in one snapshot the one with the largest ``latest_by`` counts; if
+    that is None, a snapshot with a repeated key is refused.
+    """
 
     name: str
     kind: str
     keys: list[str]
     values: list[str]
     required: list[str]
+    latest_by: str | None = None
 
 
 BLACKLIST = Feed("passport_blacklist", schemas.KIND_BLACKLIST, schemas.BLACKLIST_KEYS,
-                 schemas.BLACKLIST_VALUES, schemas.BLACKLIST_REQUIRED)
+                 schemas.BLACKLIST_VALUES, schemas.BLACKLIST_REQUIRED, "date")
 TERMINALS = Feed("terminals", schemas.KIND_TERMINALS, schemas.TERMINAL_KEYS,
                  schemas.TERMINAL_VALUES, schemas.TERMINAL_REQUIRED)
 
 
-VALIDATION_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("snapshot_date", T.DateType()),
-    T.StructField("rows", T.LongType()), T.StructField("null_keys", T.LongType()),
-    T.StructField("repeated_keys", T.LongType()), T.StructField("null_required", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-])
-
-
 def load_instant(day: dt.date) -> dt.datetime:
     """The load time of a business day: the midnight that ends it."""
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
@@ -58,10 +55,15 @@ def validate(snapshots: DataFrame, feed: Feed) -> DataFrame:
     return snapshot_validation(snapshots, feed.keys, feed.required)
 
 
-def accepted_days(validation: DataFrame) -> list[dt.date]:
-    """Business days of accepted snapshot files, in date order (driver-side metadata)."""
-    rows = validation.where("accepted").select("snapshot_date").distinct().collect()
-    return sorted(r.snapshot_date for r in rows)
+def merged_days(snapshots: DataFrame, feed: Feed) -> dict[dt.date, bool]:
+    """Each day with a snapshot, in date order, and whether it may be merged (driver-side metadata)."""
+    rows = day_verdicts(snapshots, feed.keys, feed.required, feed.latest_by).collect()
+    return {r.snapshot_date: r.merged for r in sorted(rows, key=lambda r: r.snapshot_date)}
+
+
+def snapshot_rows(snapshots: DataFrame, feed: Feed) -> DataFrame:
+    """The rows to merge: the day, keys and values, one row per day and key."""
+    return one_row_per_key(snapshots, feed.keys, feed.values, feed.latest_by)
 
 
 @dataclass
@@ -71,40 +73,27 @@ class HistoryBuild:
     history: DataFrame      # every version, with ids
     changes: DataFrame      # snapshot_date, keys, values, status for new/updated/deleted keys
     validation: DataFrame   # per delivered file: counts and accepted flag
-
-
-def _history_schema(snapshots: DataFrame, feed: Feed) -> T.StructType:
-    fields = {f.name: f for f in snapshots.schema.fields}
-    return T.StructType(
-        [T.StructField("id", T.LongType(), True)]
-        + [fields[c] for c in feed.keys + feed.values]
-        + [T.StructField("deleted_flg", T.IntegerType(), True),
-           T.StructField("start_dttm", T.TimestampNTZType(), True),
-           T.StructField("end_dttm", T.TimestampNTZType(), True)])
+    days: list[dt.date]     # the days whose snapshots were merged
 
 
 def build_history(snapshots: DataFrame, feed: Feed, null_safe: bool = False) -> HistoryBuild:
-    """Apply every accepted snapshot in date order at its load time.
+    """Apply every mergeable snapshot in date order at its load time.
 
-    The per-file validation is small (one row per delivered file) and is
-    brought to the driver to list the accepted days; the history itself is
+    The verdicts are small (one row per day) and are brought to the driver to
+    list the days that are merged; the history itself is
     folded per key in one distributed job (:func:`fold_history`) and written
     to the shared checkpoint folder, so every later use reads it back instead
     of recomputing it.
     """
-    spark = snapshots.sparkSession
-    checked = validate(snapshots, feed).collect()
-    validation = spark.createDataFrame(checked, VALIDATION_SCHEMA)
-    days = sorted({r.snapshot_date for r in checked if r.accepted})
-    accepted = accepted_rows(snapshots, validation).select(
-        "snapshot_date", *feed.keys, *feed.values)
+    days = [d for d, merged in merged_days(snapshots, feed).items() if merged]
+    accepted = snapshot_rows(snapshots.where(F.col("snapshot_date").isin(days)), feed)
     rows, changes = fold_history(accepted, days, [load_instant(d) for d in days], feed.keys,
                                  feed.values, null_safe)
     stored = materialize(rows.select(*feed.keys, *feed.values, "deleted_flg", "start_dttm",
                                      "end_dttm"), f"{feed.name}-history")
     history = assign_dense_ids(stored, "start_dttm")[0].select(
         "id", *feed.keys, *feed.values, "deleted_flg", "start_dttm", "end_dttm")
-    return HistoryBuild(history=history, changes=changes, validation=validation)
+    return HistoryBuild(history=history, changes=changes, validation=validate(snapshots, feed), days=days)
 
 
 class HistoryTable:
@@ -149,6 +138,12 @@ class HistoryTable:
         parts = [f"{v}_closed" for v in self._parts("closed") if v <= last] + [f"{last}_open"]
         return self.table.read(parts).select(*self.schema.fieldNames())
 
+    def open_rows(self, version: str | None) -> DataFrame:
+        """The rows still open after a version was applied; none before the first one."""
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.table.read([f"{version}_open"]).select(*self.schema.fieldNames())
+
     def changes(self, version: str | None = None) -> DataFrame:
         days = [v for v in self._parts("changes") if version is None or v <= str(version)]
         cols = ["snapshot_date", *self.feed.keys, *self.feed.values, "status"]
@@ -163,9 +158,7 @@ class HistoryTable:
         new rows are numbered from it and everything is stored in one job.
         Returns the largest id after the merge.
         """
-        open_prev = (self.table.read([f"{base}_open"]).select(*self.schema.fieldNames())
-                     if base is not None else self.spark.createDataFrame([], self.schema))
-        res = merge_snapshot(open_prev, snapshot, self.feed.keys, self.feed.values,
+        res = merge_snapshot(self.open_rows(base), snapshot, self.feed.keys, self.feed.values,
                              load_instant(day), self.null_safe)
         step = materialize(res.rows, f"{self.feed.name}-merge")
         prev_max = self.max_id(base) if base is not None else 0
@@ -181,8 +174,20 @@ class HistoryTable:
             F.concat(F.lit(d + "_"), F.when(F.col("_kind") == "inserted", F.lit("open"))
                      .when(F.col("_kind") == "change", F.lit("changes"))
                      .otherwise(F.col("_kind"))).alias("_hist_part"))
-        self.table.write_parts(out, "_hist_part", max_ids={f"{d}_open": new_max})
-        if f"{d}_open" not in self.table.parts():
-            self.table.write(self.spark.createDataFrame([], self.stored_schema), f"{d}_open",
-                             max_id=new_max)
+        self._clear(d, self.table.write_parts(out, "_hist_part", max_ids={f"{d}_open": new_max}), new_max)
         return new_max
+
+    def carry_over(self, day: dt.date, base: str | None) -> None:
+        """Make version ``day`` equal to ``base``: its snapshot turned out not to count."""
+        d = day.isoformat()
+        same = self.open_rows(base).withColumn("status", F.lit(None).cast("string")).withColumn(
+            "snapshot_date", F.lit(day))
+        last = self.max_id(base) if base is not None else 0
+        self.table.write(same, f"{d}_open", max_id=last)
+        self._clear(d, [f"{d}_open"], last)
+
+    def _clear(self, d: str, written: list[str], max_id: int) -> None:
+        """Store empty parts where a version has no rows but an earlier attempt at it had some."""
+        for part in (f"{d}_open", f"{d}_closed", f"{d}_changes"):
+            if part not in written and (part.endswith("_open") or part in self.table.parts()):
+                self.table.write(self.spark.createDataFrame([], self.stored_schema), part, max_id=max_id)

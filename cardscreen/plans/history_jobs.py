@@ -95,7 +95,11 @@ def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per snapshot file: keys the merge found new, updated and removed."""
+    """Per snapshot file: keys the merge found new, updated and removed.
+
+    ``accepted`` is the file's own verdict. A blacklist that lists a passport twice is
+    not accepted as it stands, yet merged with the passport's latest date, so it has counts.
+    """
     s = Screening(spark, folder)
     parts = []
     for feed, build in ((BLACKLIST, s.blacklist()), (TERMINALS, s.terminals())):
@@ -106,8 +110,7 @@ def snapshot_diff_summary(spark: SparkSession, folder: str) -> DataFrame:
         j = v.join(counts, "snapshot_date", "left")
         parts.append(j.select(
             "file_name", "kind", "snapshot_date", "accepted",
-            *[F.when(F.col("accepted"), F.coalesce(F.col(n), F.lit(0))).otherwise(F.lit(0))
-              .cast("long").alias(n) for n in ("new_keys", "updated_keys", "deleted_keys")]))
+            *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ("new_keys", "updated_keys", "deleted_keys")]))
     return parts[0].unionByName(parts[1])
 
 

@@ -228,10 +228,8 @@ def transactions_with_terminal(spark: SparkSession, folder: str) -> DataFrame:
 def _as_of_transaction(s: Screening, rows: DataFrame) -> DataFrame:
     """Rows with the accepted terminal snapshot in force on the transaction's own day."""
     build = s.terminals()
-    days = sorted({r.snapshot_date for r in build.validation.where("accepted").collect()})
-    snaps = s.inputs.terminal_snapshots
-    accepted = snaps.join(F.broadcast(build.validation.where("accepted").select("file_name")),
-                          "file_name", "left_semi").select(
+    days = build.days
+    accepted = s.inputs.terminal_snapshots.where(F.col("snapshot_date").isin(days)).select(
         F.col("terminal_id").alias("_t_id"), F.col("snapshot_date").alias("_s_date"),
         "terminal_type", "terminal_city", "terminal_address")
     day_list = F.array(*[F.lit(d) for d in days]) if days else F.array().cast("array<date>")

@@ -1,212 +1,4 @@
-WITH RECURSIVE lines AS MATERIALIZED (
-  SELECT *, row_number() OVER () AS _seq,
-    CAST(strptime(regexp_extract(file_name, '(\d{8})', 1), '%d%m%Y') AS DATE) AS batch_date,
-    CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-         THEN CAST(try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS ts,
-    TRY_CAST(replace(amount, ',', '.') AS DECIMAL(18,2)) AS amt
-  FROM txn_files
-),
-valid AS (
-  SELECT transaction_id, ts AS transaction_date, amt AS amount, card_num, oper_type, oper_result,
-         terminal, file_name, batch_date, _seq, CAST(batch_date + 1 AS TIMESTAMP) AS report_dt
-  FROM lines WHERE ts IS NOT NULL AND amt IS NOT NULL
-),
-owners AS (
-  SELECT c.card_num, c.account, a.valid_to AS account_valid_to, c.create_dt, c.update_dt,
-         a.client,
-         coalesce(cl.last_name, '') || ' ' || coalesce(cl.first_name, '') || ' '
-           || coalesce(cl.patronymic, '') AS full_name,
-         cl.date_of_birth, cl.passport_num, cl.passport_valid_to, cl.phone
-  FROM bank_cards c
-  FULL JOIN bank_accounts a ON c.account = a.account
-  FULL JOIN bank_clients cl ON a.client = cl.client_id
-),
-ident AS (SELECT card_num, passport_num AS passport, full_name AS fio, phone FROM owners
-          WHERE card_num IS NOT NULL),
-te_checks AS (
-  SELECT f.file_name, f.snapshot_date, f.n_null = 0 AND f.n_req = 0 AND coalesce(r.n_rep, 0) = 0 AS accepted
-  FROM (SELECT file_name, min(snapshot_date) AS snapshot_date,
-               count(*) FILTER (WHERE terminal_id IS NULL) AS n_null,
-               count(*) FILTER (WHERE false) AS n_req
-        FROM terminal_snapshots GROUP BY file_name) f
-  LEFT JOIN (SELECT file_name, count(*) AS n_rep FROM (
-               SELECT file_name, terminal_id FROM terminal_snapshots WHERE terminal_id IS NOT NULL
-               GROUP BY file_name, terminal_id HAVING count(*) > 1) t GROUP BY file_name) r
-    ON f.file_name = r.file_name
-),
-te_acc AS (
-  SELECT s.snapshot_date, s.terminal_id, s.terminal_type, s.terminal_city, s.terminal_address FROM terminal_snapshots s
-  JOIN te_checks c ON s.file_name = c.file_name WHERE c.accepted
-),
-te_days AS (
-  SELECT d, i, CAST(d + 1 AS TIMESTAMP) AS t
-  FROM (SELECT d, row_number() OVER (ORDER BY d) AS i
-        FROM (SELECT DISTINCT snapshot_date AS d FROM te_acc) x) y
-),
-te_keys AS (SELECT DISTINCT terminal_id AS k FROM te_acc),
-te_grid AS (
-  SELECT ks.k, dd.i, dd.d, dd.t, a.terminal_id IS NOT NULL AS present, a.terminal_type, a.terminal_city, a.terminal_address
-  FROM te_keys ks CROSS JOIN te_days dd
-  LEFT JOIN te_acc a ON a.terminal_id = ks.k AND a.snapshot_date = dd.d
-),
-te_walk0 AS (
-  SELECT k, 0 AS i, CAST(NULL AS DATE) AS d, false AS live, CAST(NULL AS VARCHAR) AS l_terminal_type, CAST(NULL AS VARCHAR) AS l_terminal_city, CAST(NULL AS VARCHAR) AS l_terminal_address, CAST(NULL AS TIMESTAMP) AS l_start, false AS tomb, CAST(NULL AS VARCHAR) AS t_terminal_type, CAST(NULL AS VARCHAR) AS t_terminal_city, CAST(NULL AS VARCHAR) AS t_terminal_address, CAST(NULL AS TIMESTAMP) AS t_start, CAST(NULL AS VARCHAR) AS status, false AS c_live, CAST(NULL AS VARCHAR) AS cl_terminal_type, CAST(NULL AS VARCHAR) AS cl_terminal_city, CAST(NULL AS VARCHAR) AS cl_terminal_address, CAST(NULL AS TIMESTAMP) AS cl_start, false AS c_tomb, CAST(NULL AS VARCHAR) AS ct_terminal_type, CAST(NULL AS VARCHAR) AS ct_terminal_city, CAST(NULL AS VARCHAR) AS ct_terminal_address, CAST(NULL AS TIMESTAMP) AS ct_start, CAST(NULL AS TIMESTAMP) AS c_end FROM te_keys
-  UNION ALL
-  SELECT s.k, g.i, g.d,
-      CASE WHEN x.status IN ('new', 'updated') THEN true WHEN x.status = 'deleted' THEN false ELSE s.live END,
-      CASE WHEN x.status IN ('new', 'updated') THEN g.terminal_type WHEN x.status = 'deleted' THEN NULL ELSE s.l_terminal_type END, CASE WHEN x.status IN ('new', 'updated') THEN g.terminal_city WHEN x.status = 'deleted' THEN NULL ELSE s.l_terminal_city END, CASE WHEN x.status IN ('new', 'updated') THEN g.terminal_address WHEN x.status = 'deleted' THEN NULL ELSE s.l_terminal_address END,
-      CASE WHEN x.status IN ('new', 'updated') THEN g.t WHEN x.status = 'deleted' THEN NULL ELSE s.l_start END,
-      CASE WHEN x.status = 'deleted' THEN true WHEN x.status = 'updated' THEN false ELSE s.tomb END,
-      CASE WHEN x.status = 'deleted' THEN s.l_terminal_type WHEN x.status = 'updated' THEN NULL ELSE s.t_terminal_type END, CASE WHEN x.status = 'deleted' THEN s.l_terminal_city WHEN x.status = 'updated' THEN NULL ELSE s.t_terminal_city END, CASE WHEN x.status = 'deleted' THEN s.l_terminal_address WHEN x.status = 'updated' THEN NULL ELSE s.t_terminal_address END,
-      CASE WHEN x.status = 'deleted' THEN g.t WHEN x.status = 'updated' THEN NULL ELSE s.t_start END,
-      x.status,
-      x.status IN ('updated', 'deleted'),
-      s.l_terminal_type, s.l_terminal_city, s.l_terminal_address, s.l_start,
-      x.status IN ('updated', 'deleted') AND s.tomb,
-      s.t_terminal_type, s.t_terminal_city, s.t_terminal_address, s.t_start,
-      g.t - INTERVAL 1 SECOND
-    FROM te_walk0 s JOIN te_grid g ON g.k = s.k AND g.i = s.i + 1
-    CROSS JOIN LATERAL (SELECT CASE WHEN NOT s.live AND g.present THEN 'new' WHEN s.live AND NOT g.present THEN 'deleted' WHEN s.live AND g.present AND (coalesce(s.l_terminal_type <> g.terminal_type, false) OR coalesce(s.l_terminal_city <> g.terminal_city, false) OR coalesce(s.l_terminal_address <> g.terminal_address, false)) THEN 'updated' END AS status) x
-),
-te_last AS (SELECT w.* FROM te_walk0 w JOIN (SELECT k, max(i) AS i FROM te_walk0 GROUP BY k) m ON w.k = m.k AND w.i = m.i),
-te_hist AS (
-  SELECT k AS terminal_id, cl_terminal_type AS terminal_type, cl_terminal_city AS terminal_city, cl_terminal_address AS terminal_address, 0 AS deleted_flg, cl_start AS start_dttm, c_end AS end_dttm FROM te_walk0 WHERE c_live
-  UNION ALL
-  SELECT k, ct_terminal_type, ct_terminal_city, ct_terminal_address, 1, ct_start, c_end FROM te_walk0 WHERE c_tomb
-  UNION ALL
-  SELECT k, l_terminal_type, l_terminal_city, l_terminal_address, 0, l_start, TIMESTAMP '5999-12-31 23:59:59' FROM te_last WHERE live
-  UNION ALL
-  SELECT k, t_terminal_type, t_terminal_city, t_terminal_address, 1, t_start, TIMESTAMP '5999-12-31 23:59:59' FROM te_last WHERE tomb
-),
-te_changes AS (
-  SELECT w.d AS snapshot_date, w.k AS terminal_id,
-    CASE WHEN w.status = 'deleted' THEN w.cl_terminal_type ELSE g.terminal_type END AS terminal_type, CASE WHEN w.status = 'deleted' THEN w.cl_terminal_city ELSE g.terminal_city END AS terminal_city, CASE WHEN w.status = 'deleted' THEN w.cl_terminal_address ELSE g.terminal_address END AS terminal_address, w.status
-  FROM te_walk0 w JOIN te_grid g ON g.k = w.k AND g.i = w.i WHERE w.status IS NOT NULL
-),
-bl_checks AS (
-  SELECT f.file_name, f.snapshot_date, f.n_null = 0 AND f.n_req = 0 AND coalesce(r.n_rep, 0) = 0 AS accepted
-  FROM (SELECT file_name, min(snapshot_date) AS snapshot_date,
-               count(*) FILTER (WHERE passport IS NULL) AS n_null,
-               count(*) FILTER (WHERE date IS NULL) AS n_req
-        FROM blacklist_snapshots GROUP BY file_name) f
-  LEFT JOIN (SELECT file_name, count(*) AS n_rep FROM (
-               SELECT file_name, passport FROM blacklist_snapshots WHERE passport IS NOT NULL
-               GROUP BY file_name, passport HAVING count(*) > 1) t GROUP BY file_name) r
-    ON f.file_name = r.file_name
-),
-bl_acc AS (
-  SELECT s.snapshot_date, s.passport, s.date FROM blacklist_snapshots s
-  JOIN bl_checks c ON s.file_name = c.file_name WHERE c.accepted
-),
-bl_days AS (
-  SELECT d, i, CAST(d + 1 AS TIMESTAMP) AS t
-  FROM (SELECT d, row_number() OVER (ORDER BY d) AS i
-        FROM (SELECT DISTINCT snapshot_date AS d FROM bl_acc) x) y
-),
-bl_keys AS (SELECT DISTINCT passport AS k FROM bl_acc),
-bl_grid AS (
-  SELECT ks.k, dd.i, dd.d, dd.t, a.passport IS NOT NULL AS present, a.date
-  FROM bl_keys ks CROSS JOIN bl_days dd
-  LEFT JOIN bl_acc a ON a.passport = ks.k AND a.snapshot_date = dd.d
-),
-bl_walk0 AS (
-  SELECT k, 0 AS i, CAST(NULL AS DATE) AS d, false AS live, CAST(NULL AS DATE) AS l_date, CAST(NULL AS TIMESTAMP) AS l_start, false AS tomb, CAST(NULL AS DATE) AS t_date, CAST(NULL AS TIMESTAMP) AS t_start, CAST(NULL AS VARCHAR) AS status, false AS c_live, CAST(NULL AS DATE) AS cl_date, CAST(NULL AS TIMESTAMP) AS cl_start, false AS c_tomb, CAST(NULL AS DATE) AS ct_date, CAST(NULL AS TIMESTAMP) AS ct_start, CAST(NULL AS TIMESTAMP) AS c_end FROM bl_keys
-  UNION ALL
-  SELECT s.k, g.i, g.d,
-      CASE WHEN x.status IN ('new', 'updated') THEN true WHEN x.status = 'deleted' THEN false ELSE s.live END,
-      CASE WHEN x.status IN ('new', 'updated') THEN g.date WHEN x.status = 'deleted' THEN NULL ELSE s.l_date END,
-      CASE WHEN x.status IN ('new', 'updated') THEN g.t WHEN x.status = 'deleted' THEN NULL ELSE s.l_start END,
-      CASE WHEN x.status = 'deleted' THEN true WHEN x.status = 'updated' THEN false ELSE s.tomb END,
-      CASE WHEN x.status = 'deleted' THEN s.l_date WHEN x.status = 'updated' THEN NULL ELSE s.t_date END,
-      CASE WHEN x.status = 'deleted' THEN g.t WHEN x.status = 'updated' THEN NULL ELSE s.t_start END,
-      x.status,
-      x.status IN ('updated', 'deleted'),
-      s.l_date, s.l_start,
-      x.status IN ('updated', 'deleted') AND s.tomb,
-      s.t_date, s.t_start,
-      g.t - INTERVAL 1 SECOND
-    FROM bl_walk0 s JOIN bl_grid g ON g.k = s.k AND g.i = s.i + 1
-    CROSS JOIN LATERAL (SELECT CASE WHEN NOT s.live AND g.present THEN 'new' WHEN s.live AND NOT g.present THEN 'deleted' WHEN s.live AND g.present AND (coalesce(s.l_date <> g.date, false)) THEN 'updated' END AS status) x
-),
-bl_last AS (SELECT w.* FROM bl_walk0 w JOIN (SELECT k, max(i) AS i FROM bl_walk0 GROUP BY k) m ON w.k = m.k AND w.i = m.i),
-bl_hist AS (
-  SELECT k AS passport, cl_date AS date, 0 AS deleted_flg, cl_start AS start_dttm, c_end AS end_dttm FROM bl_walk0 WHERE c_live
-  UNION ALL
-  SELECT k, ct_date, 1, ct_start, c_end FROM bl_walk0 WHERE c_tomb
-  UNION ALL
-  SELECT k, l_date, 0, l_start, TIMESTAMP '5999-12-31 23:59:59' FROM bl_last WHERE live
-  UNION ALL
-  SELECT k, t_date, 1, t_start, TIMESTAMP '5999-12-31 23:59:59' FROM bl_last WHERE tomb
-),
-bl_changes AS (
-  SELECT w.d AS snapshot_date, w.k AS passport,
-    CASE WHEN w.status = 'deleted' THEN w.cl_date ELSE g.date END AS date, w.status
-  FROM bl_walk0 w JOIN bl_grid g ON g.k = w.k AND g.i = w.i WHERE w.status IS NOT NULL
-),
-with_city AS (
-  SELECT v.*, h.terminal_type, h.terminal_city, h.terminal_address FROM valid v
-  LEFT JOIN te_hist h ON v.terminal = h.terminal_id AND h.deleted_flg = 0
-    AND h.start_dttm <= v.report_dt AND v.report_dt < h.end_dttm
-),
-r1 AS (
-  SELECT min(v.transaction_date) AS event_dt, o.passport_num AS passport, o.full_name AS fio, o.phone,
-         'просроченный паспорт' AS event_type, v.report_dt
-  FROM valid v JOIN owners o ON v.card_num = o.card_num
-  WHERE CAST(v.transaction_date AS DATE) > o.passport_valid_to
-  GROUP BY v.report_dt, o.passport_num, o.full_name, o.phone
-),
-r2 AS (
-  SELECT min(v.transaction_date) AS event_dt, o.passport_num AS passport, o.full_name AS fio, o.phone,
-         'заблокированный паспорт' AS event_type, v.report_dt
-  FROM valid v JOIN owners o ON v.card_num = o.card_num
-  JOIN bl_hist b ON o.passport_num = b.passport AND b.deleted_flg = 0
-    AND b.start_dttm <= v.report_dt AND v.report_dt < b.end_dttm
-  WHERE CAST(v.transaction_date AS DATE) <= b.date
-  GROUP BY v.report_dt, o.passport_num, o.full_name, o.phone
-),
-r3 AS (
-  SELECT min(v.transaction_date) AS event_dt, o.passport_num AS passport, o.full_name AS fio, o.phone,
-         'не действующий договор' AS event_type, v.report_dt
-  FROM valid v JOIN owners o ON v.card_num = o.card_num
-  WHERE CAST(v.transaction_date AS DATE) > o.account_valid_to
-  GROUP BY v.report_dt, o.passport_num, o.full_name, o.phone
-),
-hop AS (
-  SELECT *, lag(transaction_date) OVER w AS prev_date, lag(terminal_city) OVER w AS prev_city
-  FROM with_city WINDOW w AS (PARTITION BY batch_date, card_num ORDER BY transaction_date, transaction_id, amount, oper_type, oper_result, terminal, _seq)
-),
-r4 AS (
-  SELECT h.transaction_date AS event_dt, i.passport, i.fio, i.phone,
-         'в разных городах в течение одного часа' AS event_type, h.report_dt
-  FROM hop h LEFT JOIN ident i ON h.card_num = i.card_num
-  WHERE h.prev_date IS NOT NULL AND h.transaction_date - h.prev_date <= INTERVAL 3600 SECOND
-    AND h.terminal_city IS NOT NULL AND h.prev_city IS NOT NULL AND h.terminal_city <> h.prev_city
-),
-kept AS (SELECT * FROM valid WHERE oper_type <> 'DEPOSIT'),
-steps AS (
-  SELECT *,
-    CASE WHEN lag(amount) OVER (PARTITION BY batch_date, card_num, oper_type ORDER BY transaction_date, transaction_id, amount, oper_type, oper_result, terminal, _seq)
-              < amount THEN 1 ELSE 0 END AS up,
-    CASE WHEN oper_result = 'SUCCESS' THEN 1 ELSE 0 END AS ok
-  FROM kept
-),
-lw AS (
-  SELECT *, sum(up) OVER f AS rise_sum, sum(ok) OVER f AS ok_sum,
-         lag(transaction_date, 3) OVER (PARTITION BY batch_date, card_num ORDER BY transaction_date, transaction_id, amount, oper_type, oper_result, terminal, _seq) AS third_prev_date
-  FROM steps
-  WINDOW f AS (PARTITION BY batch_date, card_num ORDER BY transaction_date, transaction_id, amount, oper_type, oper_result, terminal, _seq ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
-),
-r5 AS (
-  SELECT w.transaction_date AS event_dt, i.passport, i.fio, i.phone,
-         '4 убывающие транзакции с одной успешной в течение 20 минут' AS event_type, w.report_dt
-  FROM lw w LEFT JOIN ident i ON w.card_num = i.card_num
-  WHERE rise_sum = 4 AND ok_sum = 1 AND ok = 1 AND third_prev_date IS NOT NULL
-    AND w.transaction_date - third_prev_date <= INTERVAL 20 MINUTE
-),
-report AS (
-  SELECT * FROM r1 UNION ALL SELECT * FROM r2 UNION ALL SELECT * FROM r3
-  UNION ALL SELECT * FROM r4 UNION ALL SELECT * FROM r5
-)
+{fraud_report}
 SELECT event_type, passport, fio, phone, min(event_dt) AS first_event, min(report_dt) AS first_report,
        max(report_dt) AS last_report, count(DISTINCT report_dt) AS runs
 FROM report GROUP BY event_type, passport, fio, phone

@@ -11,6 +11,7 @@ from cardscreen import schemas
 from cardscreen.operators import ledger as L
 from cardscreen.operators.sequence import hot_groups
 from cardscreen.plans.daily import DailyJob
+from cardscreen.plans.daily_jobs import run_day
 from cardscreen.plans.ledger_store import LedgerStore
 from cardscreen.plans.store import work_root
 from cardscreen.sources.delimited import read_transaction_lines
@@ -77,3 +78,17 @@ def test_a_long_span_does_not_overflow(spark):
     df = spark.sql("select 'c' as card, timestamp_ntz'2024-01-01' + make_dt_interval(id * 20) as at "
                    "from range(40001)")
     assert hot_groups(df, ["card"], "at", 40_000).first()._width > 0
+
+
+def test_days_run_in_calls_of_their_own(spark, small):
+    class Delivered(Inputs):
+        txn_lines = lines(spark, "transactions_06052024.txt", "transactions_06052024_2.txt").unionByName(
+            lines(spark, "transactions_06052024.txt").withColumn("file_name", F.lit("transactions_07052024.txt")))
+
+    inputs, root = Delivered(spark, small), work_root(spark)
+    first, second = ([tuple(r) for r in run_day(spark, inputs, root, dt.date(2024, 5, d)).collect()] for d in (6, 7))
+    assert first[0][3:5] == (6, 0)      # loaded, closed
+    assert second[0][3:5] == (3, 3)     # the ids of one file come again
+    assert second[0][6] == 9
+    assert [tuple(r) for r in run_day(spark, inputs, root, dt.date(2024, 5, 7)).collect()] == second
+    assert DailyJob(spark, inputs, root).ledger_rows().count() == 9
