@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardscreen.llm.arrays import begins, bind
+
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -107,15 +109,12 @@ def format_chat(records: DataFrame) -> DataFrame:
     parts = F.transform(turns, lambda t: F.struct(
         F.concat(F.lit(START), _escape_role(t["role"]), F.lit("\n")).alias("head"),
         _escape(t["text"]).alias("text"), F.coalesce(t["role"] == "assistant", F.lit(False)).alias("learn")))
-    spans = F.aggregate(
-        "_parts", F.struct(F.lit(0).alias("at"),
-                           F.array().cast("array<struct<start: int, length: int>>").alias("loss")),
-        lambda a, p: F.struct(
-            (a["at"] + F.length(p["head"]) + F.length(p["text"]) + len(END) + 1).alias("at"),
-            F.when(p["learn"], F.concat(a["loss"], F.array(F.struct(
-                (a["at"] + F.length(p["head"])).alias("start"), F.length(p["text"]).alias("length")))))
-            .otherwise(a["loss"]).alias("loss")),
-        lambda a: a["loss"])
+    lengths = F.transform("_parts", lambda p: F.length(p["head"]) + F.length(p["text"]) + len(END) + 1)
+    spans = bind(begins(lengths), lambda at: F.transform(
+        F.filter(F.transform("_parts", lambda p, i: F.struct(
+            (at[i] + F.length(p["head"])).cast("int").alias("start"), F.length(p["text"]).alias("length"),
+            p["learn"].alias("learn"))), lambda s: s["learn"]),
+        lambda s: F.struct(s["start"], s["length"])))
     return (records.withColumn("_parts", parts)
             .withColumn("formatted", F.array_join(F.transform(
                 "_parts", lambda p: F.concat(p["head"], p["text"], F.lit(END + "\n"))), ""))

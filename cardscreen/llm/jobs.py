@@ -89,12 +89,11 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document after a uniform shuffle into even shards."""
-    placed = sharding.shuffle_into_shards(
-        _table(spark, folder, "documents").select("doc_id", "text"), SHARDS)
     text = F.coalesce("text", F.lit(""))
-    return placed.select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
+    documents = _table(spark, folder, "documents").select(  # the texts themselves need not move
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(documents, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -4,7 +4,8 @@ Words score one point, tags cost what they cost on labelled pages: a tag found
 mostly outside of main texts is dear, one found mostly inside is cheap. A linear
 scan finds the stretch with the highest total. Elements that never hold main text,
 such as menus, neither score nor appear in the result. Nor do forms and elements named
-like an aside, unless they hold marked main text or most of the page's words.
+like an aside, unless they hold marked main text or most of the page's words. A header
+with a heading stays if it lies inside an element that marks main text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ from cardscreen.shipping import ship
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>"
     r"|<[!?][^>]*+>", re.S | re.I)
@@ -35,8 +37,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section "
     "summary table tbody td tfoot th thead tr ul".split())
-#: Elements that never hold main text.
-ASIDE = frozenset("nav header footer aside button select dialog menu head".split())
+#: Elements that never hold main text; left open, they hide nothing.
+ASIDE = frozenset("nav header footer aside button select dialog menu head noscript template svg".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Parts of class, id and role names that hint at such an element.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -68,9 +71,13 @@ def _named_aside(attributes: str) -> bool:
 def parse(page: str) -> Page:
     """Split a page, leaving out scripts, comments and elements that hold no main text."""
     tags, last, texts = [], 0, []
-    for m in _TOKEN.finditer(page):
+    tagged = page.rfind(">") + 1  # no tag ends after it, so none is searched for
+    for m in _TOKEN.finditer(page, 0, tagged):
         texts.append(page[last:m.start()])
         last = m.end()
+        if last == tagged and (m[0].startswith("<!--") and not m[0].endswith("-->")
+                               or m[1] and not re.search(r"</\w+\s*>\Z", m[0])):
+            last = len(page)  # a comment or script that is never closed hides the rest
         name = (m[3] or m[6] or "").lower()
         tags.append((name, bool(m[2] or m[5]), m[4] or m[7] or ""))
     texts.append(page[last:])
@@ -79,7 +86,8 @@ def parse(page: str) -> Page:
     closed_at: dict[int, int] = {}
     for i, (name, closing, _) in enumerate(tags):
         if not closing:
-            opened.setdefault(name, []).append(i)
+            if name != "svg" or not tags[i][2].endswith("/"):
+                opened.setdefault(name, []).append(i)
         elif opened.get(name):
             closed_at[opened[name].pop()] = i
 
@@ -91,8 +99,14 @@ def parse(page: str) -> Page:
         if i < len(tags) and i > aside_to and tags[i][0] in ASIDE and not tags[i][1]:
             aside_to = closed_at.get(i, aside_to)
 
+    headings = [i for i, (name, closing, _) in enumerate(tags) if name in HEADINGS and not closing]
+    marked_to = list(accumulate((closed_at[i] for i in marks), max))
+
     def is_aside(i: int) -> bool:
         name, _, attributes = tags[i]
+        if name == "header" and bisect(headings, i) < bisect(headings, closed_at[i]):
+            before = bisect(marks, i)
+            return not before or marked_to[before - 1] < i  # an article's own headline belongs to it
         if name in ASIDE:
             return True
         if name in NEVER_ASIDE or not (name == "form" or _named_aside(attributes)):

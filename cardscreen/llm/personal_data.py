@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.llm.quality_rules import bind
+from cardscreen.llm.arrays import begins, bind
 from cardscreen.llm.weak_labels import Reliability, fit
 from cardscreen.plans.store import materialize
 
@@ -41,16 +41,11 @@ SPAN = "struct<kind: string, start: int, end: int>"
 def located(text: Column, pattern: str) -> Column:
     """Every match with its place in code points and the 24 characters before it."""
     def place(between: Column, found: Column) -> Column:
-        return F.aggregate(
-            F.sequence(F.lit(0), F.size(found) - 1),
-            F.struct(F.lit(0).alias("at"), F.array().cast(
-                "array<struct<start: int, end: int, found: string, before: string>>").alias("spans")),
-            lambda a, i: bind(a["at"] + F.length(between[i]), lambda start: F.struct(
-                (start + F.length(found[i])).alias("at"),
-                F.concat(a["spans"], F.array(F.struct(
-                    start.alias("start"), (start + F.length(found[i])).alias("end"),
-                    found[i].alias("found"), F.right(between[i], F.lit(24)).alias("before")))).alias("spans"))),
-            lambda a: a["spans"])
+        lengths = F.transform(found, lambda x, i: F.length(x) + F.length(between[i]))
+        return bind(begins(lengths), lambda at: F.transform(found, lambda x, i: F.struct(
+            (at[i] + F.length(between[i])).cast("int").alias("start"),
+            (at[i] + F.length(between[i]) + F.length(x)).cast("int").alias("end"),
+            x.alias("found"), F.right(between[i], F.lit(24)).alias("before"))))
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), lambda found: F.when(
         F.size(found) > 0, bind(F.split(text, pattern, -1), lambda between: place(between, found)))

@@ -8,11 +8,10 @@ quality. Only texts that are too short or mostly repetition are rejected outrigh
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardscreen.llm.arrays import bind
 from cardscreen.llm.weak_labels import Reliability, fit, probability, vote_patterns
 from cardscreen.plans.store import materialize
 
@@ -28,17 +27,10 @@ RULES = {
     "capitals_share": (0.2, 0.5),
     "word_length_off": (3.0, 6.0),
 }
-#: The bounds are set so that a good text passes each rule at least this often.
-GOOD_PASSES = 0.98
 #: A bad text fails only some of the rules.
 BELIEF = Reliability(0.8, tuple((0.995, 0.75) for _ in RULES))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row and use it as often as needed."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text."""
     def marked(windows: Column) -> Column:
@@ -111,7 +103,7 @@ def judge(docs: DataFrame) -> DataFrame:
     votes = materialize(measures(docs).withColumns(_votes()), "votes")
     rules = list(RULES)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    reliability = fit(vote_patterns(votes.filter(~failed), rules), BELIEF, least=GOOD_PASSES)
+    reliability = fit(vote_patterns(votes.filter(~failed), rules), BELIEF)
     return (votes.withColumn("p_good", probability(rules, reliability)).drop(*rules)
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5)))

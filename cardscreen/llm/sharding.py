@@ -15,6 +15,8 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows that one task orders.
+TASK_ROWS = 100_000
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -81,17 +83,19 @@ def _numbered(df: DataFrame, group: str, order: list[Column], buckets: int, name
             .drop("_range", "_place", "_before"))
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 7, blocks: int = 256,
-                        ranges: int = 64) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 7, task_rows: int = TASK_ROWS) -> DataFrame:
     """Every row with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... in its shard).
 
-    ``blocks`` and ``ranges`` bound the counts that the driver and broadcasts
-    hold; raise them so that rows / blocks fits a task. Rows equal in all columns
-    get slots of their own. The rows are read twice and must be the same each time, as
-    those of a stored table are. Input columns named shard or slot are replaced.
+    Blocks, and the ranges that a shard is numbered in, hold about ``task_rows`` rows
+    each, so tasks stay level as the input grows. Rows equal in all columns
+    get slots of their own, and so do null ones. The rows are read three times and must
+    be the same each time, as those of a stored table are. Input columns named shard or
+    slot are replaced. An empty table gives none.
     """
     spark = rows.sparkSession
     names = [c for c in rows.columns if c not in ("shard", "slot")]
+    n = rows.count()
+    blocks, ranges = n // task_rows + 1, n // shards // task_rows + 1
     keyed = rows.select(*names, F.xxhash64(F.lit(seed), *names).alias("_row")).withColumn(
         "_block", F.pmod("_row", F.lit(blocks)))
     # One number per block, whatever the input.

@@ -30,12 +30,12 @@ class Reliability:
 
 
 def fit(patterns: Sequence[tuple[Sequence[int], int]], start: Reliability,
-        certainty: float = 20.0, least: float = 0.5, rounds: int = 100) -> Reliability:
+        certainty: float = 20.0, most: float = 0.97, rounds: int = 100) -> Reliability:
     """Estimate reliabilities from (votes, rows with these votes), starting from a belief.
 
     The belief counts as much as ``certainty`` rows for each answer, so a few
-    rows cannot turn it over. No labeler is taken for worse than chance, nor for one
-    that says yes to less than ``least`` of the rows whose answer is yes.
+    rows cannot turn it over. No labeler is taken for worse than chance, nor for right
+    on more than ``most`` of the rows whose answer is yes, so none has a veto.
     """
     now = start
     for _ in range(rounds):
@@ -56,7 +56,7 @@ def fit(patterns: Sequence[tuple[Sequence[int], int]], start: Reliability,
         for s, (t, f) in zip(seen, start.yes):
             t = (s[0] + certainty * t) / (s[1] + certainty)
             f = (s[2] + certainty * f) / (s[3] + certainty)
-            t = min(max(t, least), 1 - 1e-6)
+            t = min(max(t, 0.5), most)
             rates.append((t, max(min(f, t - 1e-6), 1e-6)))
         prior = (yes_rows + certainty * start.prior) / (total + certainty)
         new = Reliability(min(max(prior, 1e-3), 1 - 1e-3), tuple(rates))

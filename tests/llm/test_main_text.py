@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from cardscreen.llm.main_text import extract
 
 COSTS = {"p": 1.0, "div": 1.0, "a": 5.0, "li": 5.0}
@@ -35,3 +37,25 @@ def test_small_asides_stay_out(prose):
     aside = ('<form><p>Your name and address</p></form>'
              '<div class="comments"><article class="comment"><p>I like this text</p></article></div>')
     assert extract(f"<body><p>{text}</p>{aside}</body>", COSTS) == text
+
+
+def test_icons_and_elements_of_other_names_hide_nothing(prose):
+    a, b = prose(40, 1), prose(40, 2)
+    for icon in ('<svg class="i"/>', "<svg><title>x</title><path d='M0'/></svg>", "<title-card></title-card>", "<svg>"):
+        assert extract(f"<body>{icon}<article><p>{a}</p>{icon}<p>{b}</p></article></body>", COSTS) == f"{a}\n{b}"
+    assert extract(f"<article><p>{a}</p><script>{b}", COSTS) == a  # a browser reads no text from there on
+    assert extract(f"<article><p>{a}</p><!-- {b} > x", COSTS) == a
+
+
+def test_an_articles_headline_belongs_to_it(prose):
+    text = prose(40, 1)
+    page = "<header><h1>Site</h1></header><article><header><h1>Headline</h1></header><p>{}</p></article>"
+    assert extract(page.format(text), COSTS) == f"Headline\n{text}"
+
+
+def test_unclosed_tags_take_linear_time(prose):
+    text = f"<article><p>{prose(40, 1)}</p></article>"
+    for junk in ("<a ", "<!x", "<a '"):
+        start = time.perf_counter()
+        assert extract(text + junk * 300_000, COSTS).startswith(prose(40, 1))
+        assert time.perf_counter() - start < 20
