@@ -38,7 +38,7 @@ def test_weak_rules_are_outvoted_and_strong_ones_are_not(spark):
 def test_one_bad_vote_is_outvoted_in_texts(spark, documents, prose):
     plain = [prose(200, s) for s in range(300)]
     symbols = [" ".join(f"{w} |" if i % 5 == 0 else w for i, w in enumerate(prose(200, s).split())) for s in range(9)]
-    junk = [" ".join(f"{w}#$% 0193 {i}" for i, w in enumerate(prose(100, s).upper().split())) for s in range(200)]
+    junk = [" ".join(f"{w * 3} ##$$%% {i}" for i, w in enumerate(prose(100, s).upper().split())) for s in range(200)]
     got = {r["doc_id"]: r for r in quality_rules.judge(documents(plain + symbols + junk)).collect()}
     kept = [got[i]["kept"] for i in range(len(got))]
     assert all(kept[:309]) and not any(kept[309:])
