@@ -15,6 +15,7 @@ row-level windows whose large groups are split by :mod:`sequence`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -61,13 +62,12 @@ def card_day_firsts(txns: DataFrame) -> DataFrame:
         F.min("transaction_date").alias("first_dt"))
 
 
-def _owned(card_days: DataFrame, owners: DataFrame, condition_col: str) -> DataFrame:
+def _owned(card_days: DataFrame, owners: DataFrame) -> DataFrame:
     """Card days joined to their owners.
 
     The same plan serves the three owner rules (each filters afterwards), so
     Spark reuses one exchange of each side for all three.
     """
-    del condition_col
     o = owners.where(F.col("card_num").isNotNull()).select(
         "card_num", F.col("passport_num").alias("passport"), F.col("full_name").alias("fio"),
         "phone", "passport_valid_to", "account_valid_to")
@@ -82,14 +82,14 @@ def _first_per_person(pairs: DataFrame, label: str) -> DataFrame:
 
 def fraud_expired_passport(card_days: DataFrame, owners: DataFrame) -> DataFrame:
     """People who transacted on a day after their passport's expiry; first such time per run."""
-    pairs = _owned(card_days, owners, "passport_valid_to").where(
+    pairs = _owned(card_days, owners).where(
         F.col("txn_day") > F.col("passport_valid_to"))
     return _first_per_person(pairs, schemas.LABEL_EXPIRED_PASSPORT)
 
 
 def fraud_expired_account(card_days: DataFrame, owners: DataFrame) -> DataFrame:
     """People who transacted on a day after their account contract ended."""
-    pairs = _owned(card_days, owners, "account_valid_to").where(
+    pairs = _owned(card_days, owners).where(
         F.col("txn_day") > F.col("account_valid_to"))
     return _first_per_person(pairs, schemas.LABEL_EXPIRED_ACCOUNT)
 
@@ -103,7 +103,7 @@ def fraud_blacklisted_passport(card_days: DataFrame, owners: DataFrame, blacklis
     """
     if when not in ("on_or_before", "on_or_after"):
         raise ValueError(f"unknown blacklist direction {when!r}")
-    pairs = _owned(card_days, owners, "passport_num").where(F.col("passport").isNotNull())
+    pairs = _owned(card_days, owners).where(F.col("passport").isNotNull())
     bl = blacklist.where(F.col("deleted_flg") == 0).select(
         F.col("passport").alias("_bl_passport"), F.col("date").alias("_listed"),
         "start_dttm", "end_dttm")
@@ -134,10 +134,10 @@ def sliced(txns: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataF
     return split_hot_groups(txns, CARD_BATCH, "transaction_date", split_rows)
 
 
-def card_previous_city(txns_with_city: DataFrame, carry: bool = True) -> DataFrame:
-    """Previous transaction time and city of the same card within the batch."""
+def card_previous_city(txns_with_city: DataFrame, carry: bool = True, more: Sequence[Lag] = ()) -> DataFrame:
+    """Previous transaction time and city of the same card within the batch, and what ``more`` asks for."""
     return ordered_lags(txns_with_city, CARD_BATCH, row_order(), [
-        Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1)], carry)
+        Lag("prev_date", "transaction_date", 1), Lag("prev_city", "terminal_city", 1), *more], carry)
 
 
 def _identity(hits: DataFrame, owners: DataFrame, label: str) -> DataFrame:
@@ -155,10 +155,11 @@ def city_hop_hits(with_prev: DataFrame, seconds: int = CITY_HOP_SECONDS) -> Data
 
 
 def fraud_city_hop(txns_with_city: DataFrame, owners: DataFrame,
-                   seconds: int = CITY_HOP_SECONDS, carry: bool = True) -> DataFrame:
+                   seconds: int = CITY_HOP_SECONDS, carry: bool = True,
+                   label: str = schemas.LABEL_CITY_HOP) -> DataFrame:
     """Transactions in a different city from the card's previous one within the hour."""
     hits = city_hop_hits(card_previous_city(txns_with_city, carry), seconds)
-    return _identity(hits, owners, schemas.LABEL_CITY_HOP)
+    return _identity(hits, owners, label)
 
 
 def ladder_steps(txns: DataFrame, direction: str = "rising", carry: bool = True) -> DataFrame:
@@ -174,10 +175,10 @@ def ladder_steps(txns: DataFrame, direction: str = "rising", carry: bool = True)
         "ok", flag(F.col("oper_result") == F.lit(schemas.SUCCESS)))
 
 
-def ladder_windows(steps: DataFrame, carry: bool = True) -> DataFrame:
-    """Rise and success sums over each row and the card's three previous rows."""
+def ladder_windows(steps: DataFrame, carry: bool = True, more: Sequence[Lag] = ()) -> DataFrame:
+    """Rise and success sums over each row and the card's three previous rows; ``more`` adds columns of these."""
     back = LADDER_STEPS - 1
-    lags = [Lag(f"up_{k}", "up", k) for k in range(1, back + 1)]
+    lags = [*more, *(Lag(f"up_{k}", "up", k) for k in range(1, back + 1))]
     lags += [Lag(f"ok_{k}", "ok", k) for k in range(1, back + 1)]
     lags += [Lag("third_prev_date", "transaction_date", back)]
     w = ordered_lags(steps, CARD_BATCH, row_order(), lags, carry)
@@ -196,10 +197,11 @@ def ladder_hits(windows: DataFrame, seconds: int = LADDER_SECONDS) -> DataFrame:
 
 
 def fraud_amount_ladder(txns: DataFrame, owners: DataFrame, direction: str = "rising",
-                        seconds: int = LADDER_SECONDS, carry: bool = True) -> DataFrame:
+                        seconds: int = LADDER_SECONDS, carry: bool = True,
+                        label: str = schemas.LABEL_AMOUNT_LADDER) -> DataFrame:
     """A card's fourth step within 20 minutes where only the last attempt succeeded."""
     hits = ladder_hits(ladder_windows(ladder_steps(txns, direction, carry), carry), seconds)
-    return _identity(hits, owners, schemas.LABEL_AMOUNT_LADDER)
+    return _identity(hits, owners, label)
 
 
 def screening_rows(ledger: DataFrame) -> DataFrame:
