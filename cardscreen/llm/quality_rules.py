@@ -54,8 +54,8 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(bind(windows, lambda w: bind(marked(w), covered)))
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """doc_id with the counts that the rules use. A null text has no words.
+def measures(docs: DataFrame, *more: str) -> DataFrame:
+    """doc_id, the columns ``more`` and the counts that the rules use. A null text has no words.
 
     Marks count as letters: many scripts write vowels as marks.
     """
@@ -72,11 +72,11 @@ def measures(docs: DataFrame) -> DataFrame:
             _repeated_words(words).cast("long").alias("n_repeat_words")))
 
     return (docs.select(
-        "doc_id", bind(F.array_remove(F.split(text, SPACE), ""), count).alias("m"),
+        "doc_id", *more, bind(F.array_remove(F.split(text, SPACE), ""), count).alias("m"),
         bind(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("l"))
-        .select("doc_id", "m.*", "l.*"))
+        .select("doc_id", *more, "m.*", "l.*"))
 
 
 def _votes() -> dict[str, Column]:
@@ -93,14 +93,18 @@ def _votes() -> dict[str, Column]:
             for name, (good, bad) in RULES.items()}
 
 
-def judge(docs: DataFrame) -> DataFrame:
+def judge(docs: DataFrame, with_rows: bool = False) -> DataFrame:
     """Per document: the measures, ``base_failed``, ``p_good`` and ``kept``.
 
+    ``with_rows`` adds the whole input row as the struct ``row``, so that a filter needs
+    no join to get its texts back.
+
     Each row is judged, repeated ones too. ``base_failed`` marks texts of under
     50 words and texts of which over half the words are in repeated phrases; they
     are never kept. All others are kept if they are more likely good than bad.
     """
-    votes = materialize(measures(docs).withColumns(_votes()), "votes")
+    measured = measures(docs.withColumn("row", F.struct("*")), "row") if with_rows else measures(docs)
+    votes = materialize(measured.withColumns(_votes()), "votes")
     rules = list(RULES)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     reliability = fit(vote_patterns(votes.filter(~failed), rules), BELIEF)
