@@ -16,7 +16,7 @@ from cardscreen.plans.store import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules, weighed by their reliability, judge good."""
-    return docs.join(quality_rules.judge(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return quality_rules.judge(docs, with_rows=True).filter("kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
