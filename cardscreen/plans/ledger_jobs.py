@@ -52,6 +52,11 @@ def transaction_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return load_ledger(spark, folder).view().select(*LEDGER_OUT)
 
 
+def strict_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each file whole, or not at all if one of its lines has a bad date or amount."""
+    return LedgerStore(spark, work_root(spark, "ledger")).load_whole_files(Screening(spark, folder).lines)
+
+
 def ledger_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 64-bit ids 1..N, in consecutive ranges per batch in date order."""
     return load_ledger(spark, folder).rows().select("id", "transaction_id", "file_name")
