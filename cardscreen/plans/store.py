@@ -96,7 +96,7 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_folder(spark).rstrip('/')}/cardscreen-steps/{label}-{uuid.uuid4().hex}"
     with _shuffles_freed(spark):
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
