@@ -146,3 +146,57 @@ def terminal_common_point(spark: SparkSession, folder: str) -> DataFrame:
     return first_use.join(first_hit, "card_num", "left").groupBy("terminal").agg(
         F.count(F.lit(1)).alias("cards"), F.count_if(F.col("first_use") < F.col("first_hit")).alias("hit_later")).select(
         "terminal", "cards", "hit_later", (F.col("hit_later") / F.col("cards")).alias("hit_share"))
+
+
+# After the report ---------------------------------------------------------------------
+
+def spend_after_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule and reported person, what still went through their cards after the first report.
+
+    Reports are made at midnight, so spending is first summed per card and day.
+    """
+    s = Screening(spark, folder)
+    named = s.report().where(F.col("passport").isNotNull()).groupBy("event_type", *PERSON).agg(
+        F.min("report_dt").alias("reported_at"))
+    held = card_identity(s.owners).distinct().select("card_num", *[F.col(c).alias(f"_{c}") for c in PERSON])
+    cards = named.join(held, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PERSON]))
+    days = s.current.where((F.col("oper_result") == schemas.SUCCESS) & (F.col("oper_type") != schemas.DEPOSIT)).groupBy(
+        F.col("card_num").alias("_card"), F.to_date("transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("spent"), F.max("transaction_date").alias("last"))
+    after = (F.col("card_num") == F.col("_card")) & (F.col("day") >= F.to_date("reported_at"))
+    person = ["event_type", *PERSON, "reported_at"]
+    per_card = cards.join(days, after, "left").groupBy(*person, "card_num").agg(
+        F.sum("n").alias("n"), F.sum("spent").alias("spent"), F.max("last").alias("last"))
+    return per_card.groupBy(*person).agg(
+        F.count(F.lit(1)).alias("cards"), F.count("n").alias("cards_used"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("txn_count"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(28,2)").alias("amount"), F.max("last").alias("last_dt"))
+
+
+def later_listings(rows: DataFrame, people: DataFrame, history: DataFrame) -> DataFrame:
+    """Screened transactions that a later listing of their owner's passport concerns.
+
+    What a passport is listed with only changes when a version of it starts. So the first
+    run that would find a transaction is its own, where the report has it already, or
+    the start of the first later version dated on or after the transaction.
+    """
+    listings = history.where(F.col("deleted_flg") == 0).groupBy("passport").agg(
+        F.collect_list(F.struct("start_dttm", "end_dttm", "date")).alias("listings"))
+    days = rows.groupBy("card_num", "report_dt", F.to_date("transaction_date").alias("day")).agg(
+        F.min("transaction_date").alias("event_dt"), F.max("transaction_date").alias("last_dt"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("oper_result") == schemas.SUCCESS, F.col("amount"))).alias("spent"))
+    concerned = days.join(people.distinct().join(listings, "passport"), "card_num").withColumn(
+        "listings", F.filter("listings", lambda v: v["date"] >= F.col("day")))
+    in_own_run = F.exists("listings", lambda v: (v["start_dttm"] <= F.col("report_dt")) & (F.col("report_dt") < v["end_dttm"]))
+    later = F.array_min(F.filter("listings", lambda v: v["start_dttm"] > F.col("report_dt")))
+    return concerned.where(~in_own_run).withColumn("found", later).where(F.col("found").isNotNull()).groupBy(
+        F.col("found.start_dttm").alias("report_dt"), *PERSON, F.col("found.date").alias("listing_date")).agg(
+        F.min("event_dt").alias("event_dt"), F.max("last_dt").alias("last_dt"), F.sum("n").alias("txn_count"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(28,2)").alias("success_amount"))
+
+
+def blacklist_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Per blacklist run and person, transactions screened earlier that the new listing date covers."""
+    s = Screening(spark, folder)
+    return later_listings(s.screening_rows, card_identity(s.owners), s.blacklist().history)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SAME_REPORT = ("backfill_rerun", "daily_screening_run", "report_sorted", "resume_after_stop",
-               "stream_screening_run")
+SAME_REPORT = ("backfill_rerun", "daily_screening_run", "report_sorted", "report_to_database_local",
+               "resume_after_stop", "stream_screening_run")
 
 
 def reference_sql() -> dict[str, str]:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+from cardscreen.operators import rules
+from cardscreen.operators.ledger import valid_transactions
 from cardscreen.plans.week import Screening
 
 
@@ -17,8 +21,10 @@ def test_report_plan_has_no_cartesian_or_python(spark, small):
 
 
 def test_screening_scan_prunes_columns(spark, small):
-    s = Screening(spark, small)
-    plan = _plan(s.card_days())
-    assert "ReadSchema: struct<transaction_id:string,transaction_date:string,amount:string," \
-           "card_num:string" in plan or "ReadSchema" in plan
+    # Only tables of fewer files than cores are spread by all their columns first; this is the plan of the others.
+    lines = Screening(spark, small).inputs.txn_lines
+    plan = _plan(rules.card_day_firsts(rules.screening_rows(valid_transactions(lines))))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert scans and all(set(re.findall(r"(\w+)#", scan)) == {
+        "transaction_date", "amount", "card_num", "file_name"} for scan in scans), scans
     assert "terminal_city" not in plan
