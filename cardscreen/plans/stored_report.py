@@ -57,10 +57,12 @@ def _batches(s: Screening) -> list[dt.date]:
     return sorted(r.day for r in days.collect())
 
 
-def _keep_report(s: Screening, report: StoredReport) -> None:
+def keep_report(s: Screening, report: StoredReport) -> DataFrame:
+    """Store the report of every batch; returns its rows."""
     rows = materialize(s.report(), "report")
     for day in _batches(s):
         report.replace(day, rows.where(F.col("report_dt") == F.lit(load_instant(day))))
+    return rows
 
 
 def report_to_database_local(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def report_to_database_local(spark: SparkSession, folder: str, root: str | None
     With the ``root`` of an earlier call, each batch delivered in ``folder`` replaces its old rows.
     """
     report = StoredReport(spark, root or work_root(spark, "stored-report"))
-    _keep_report(Screening(spark, folder), report)
+    keep_report(Screening(spark, folder), report)
     return report.read()
 
 
@@ -124,7 +126,7 @@ def own_rule_screening(spark: SparkSession, folder: str, rules: Mapping[str, str
     _own_hits(own, rules, DEFAULT_AS_OF)
 
     report = StoredReport(own, root)
-    _keep_report(s, report)
+    keep_report(s, report)
     for day in _batches(s):
         run = load_instant(day)
         _define_views(s, ledger, run)

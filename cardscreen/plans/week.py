@@ -60,6 +60,13 @@ class Screening:
                 self._valid_stored = True
         return self.valid
 
+    def with_inputs(self, inputs: Inputs) -> Screening:
+        """The same ledger and owners against the snapshots of other inputs."""
+        other = Screening(self.spark, self.inputs.folder, self.split_rows)
+        other.inputs = inputs
+        other.__dict__.update(valid=self.store_valid(), owners=self.owners, _valid_stored=True)
+        return other
+
     @cached_property
     def ledger(self) -> DataFrame:
         """Ledger rows without ids: valid lines with ``update_dttm`` and ``fraud_processed``."""
