@@ -16,6 +16,7 @@ from cardscreen.plans.ledger_store import LedgerStore
 from cardscreen.plans.store import work_root
 from cardscreen.sources.delimited import read_transaction_lines
 from cardscreen.sources.tables import Inputs
+from cardscreen.streaming.feeds import ingest_transaction_stream
 
 
 def lines(spark, *names):
@@ -74,6 +75,23 @@ def test_headers_in_another_order_never_mix_columns(spark, tmp_path):
         read_transaction_lines(spark, str(tmp_path)).collect()
 
 
+def test_a_streamed_file_is_loaded_by_many_tasks(spark, tmp_path):
+    class Store:
+        loads = []
+
+        def load(self, rows):
+            self.loads.append((rows.rdd.getNumPartitions() > 1, rows.count()))
+
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    for day in ("06", "07"):
+        (arrivals / f"transactions_{day}052024.txt").write_text("\n".join([";".join(schemas.TXN_FIELDS)] + [
+            f"{i};2024-05-{day} 10:00:00;1,50;1111;PAYMENT;SUCCESS;T1" for i in range(500)]))
+    for _ in range(2):  # the second run finds nothing new
+        ingest_transaction_stream(spark, str(arrivals), Store(), str(tmp_path / "checkpoint"))
+    assert Store.loads == [(True, 500)] * 2
+
+
 def test_a_long_span_does_not_overflow(spark):
     df = spark.sql("select 'c' as card, timestamp_ntz'2024-01-01' + make_dt_interval(id * 20) as at "
                    "from range(40001)")
