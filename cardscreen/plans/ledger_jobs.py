@@ -170,10 +170,14 @@ def terminal_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_cards_per_terminal(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cards per terminal and day (about 1% error)."""
+    """HyperLogLog estimate of distinct cards per terminal and day (about 1% error).
+
+    The sketches grow with the cards they have seen, so many quiet terminals take little memory.
+    """
     cur = Screening(spark, folder).current
+    card = F.concat(F.lit("="), F.col("card_num"))  # a sketch passes over empty text
     return cur.groupBy("terminal", F.to_date("transaction_date").alias("txn_day")).agg(
-        F.approx_count_distinct("card_num", rsd=0.01).cast("double").alias("approx_cards"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(card, 14)).cast("double").alias("approx_cards"))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 from cardscreen.operators import rules
 from cardscreen.operators.ledger import valid_transactions
+from cardscreen.plans import ledger_jobs
 from cardscreen.plans.week import Screening
 
 
@@ -28,3 +29,12 @@ def test_screening_scan_prunes_columns(spark, small):
     assert scans and all(set(re.findall(r"(\w+)#", scan)) == {
         "transaction_date", "amount", "card_num", "file_name"} for scan in scans), scans
     assert "terminal_city" not in plan
+
+
+def test_distinct_card_estimates_keep_no_fixed_buffer_per_terminal(spark, small):
+    df = ledger_jobs.approx_distinct_cards_per_terminal(spark, small)
+    assert "ObjectHashAggregate" in _plan(df)
+    exact = {(r.terminal, r.txn_day): r.card_count for r in ledger_jobs.terminal_daily_volume(spark, small).collect()}
+    got = {(r.terminal, r.txn_day): r.approx_cards for r in df.collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
