@@ -16,8 +16,8 @@ from cardscreen.schemas import OPEN_END_SQL
 
 # A delivered timestamp must be written exactly like this to be accepted.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-# The business day in a delivered file name, written DDMMYYYY.
-FILE_DAY_TEXT = r"(\d{8})"
+# A delivered file name up to its first eight digits, the business day written DDMMYYYY, and the rest.
+FILE_DAY_TEXT = r"(?s)^.*?(\d{2})(\d{2})(\d{4}).*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -40,7 +40,7 @@ def parse_amount(c: str | Column) -> Column:
 
     Unparsable or empty text gives NULL; extra places are rounded half up.
     """
-    return F.regexp_replace(_col(c), ",", ".").try_cast("decimal(18,2)")
+    return F.replace(_col(c), F.lit(","), F.lit(".")).try_cast("decimal(18,2)")
 
 
 def parse_timestamp(c: str | Column) -> Column:
@@ -55,11 +55,12 @@ def parse_timestamp(c: str | Column) -> Column:
 
 
 def file_day(name: str | Column = "file_name") -> Column:
-    """The DDMMYYYY business day written in a delivered file name."""
-    digits = F.regexp_extract(_col(name), FILE_DAY_TEXT, 1)
-    iso = F.concat(F.substring(digits, 5, 4), F.lit("-"), F.substring(digits, 3, 2), F.lit("-"),
-                   F.substring(digits, 1, 2))
-    return F.when(digits != "", iso.try_cast("date"))
+    """The DDMMYYYY business day written in a delivered file name.
+
+    One replacement turns the name into a date's text. The letter in front keeps a name
+    without eight digits, which comes back as it is, from being read as a date.
+    """
+    return F.regexp_replace(F.concat(F.lit("x"), _col(name)), FILE_DAY_TEXT, "$3-$2-$1").try_cast("date")
 
 
 def load_time(day: str | Column) -> Column:

@@ -84,19 +84,22 @@ def passed(checked: DataFrame) -> DataFrame:
 
 
 def closing_times(ledger: DataFrame) -> DataFrame:
-    """``(transaction_id, batch_date, update_dttm)`` for every delivering batch.
+    """``(transaction_id, batch_date, update_dttm)`` for every batch whose id a later one delivered again.
 
     Pre-aggregated to one row per id and batch before the window, so even an
     id repeated on a third of all lines reaches the window as a handful of rows.
-    A NULL id never matches a later delivery and stays open.
+    A NULL id never matches a later delivery and stays open. The result is written to
+    the shared checkpoint folder: its size then tells Spark whether the ledger has to
+    be shuffled to meet it.
     """
+    from cardscreen.plans.store import materialize
+
     pairs = (ledger.where(F.col("transaction_id").isNotNull())
              .select("transaction_id", "batch_date").distinct())
     later = Window.partitionBy("transaction_id").orderBy("batch_date").rowsBetween(1, 1)
     nxt = F.first("batch_date").over(later)
-    return pairs.select(
-        "transaction_id", "batch_date",
-        F.coalesce(minus_one_second(load_time(nxt)), open_end()).alias("update_dttm"))
+    return materialize(pairs.withColumn("_next", nxt).where(F.col("_next").isNotNull()).select(
+        "transaction_id", "batch_date", minus_one_second(load_time("_next")).alias("update_dttm")), "closed")
 
 
 def with_closing_times(ledger: DataFrame) -> DataFrame:
@@ -112,10 +115,14 @@ def current_rows(ledger: DataFrame) -> DataFrame:
     Repeats within that batch all stay. NULL ids have no later delivery and
     stay open.
     """
-    latest = (ledger.where(F.col("transaction_id").isNotNull())
-              .groupBy("transaction_id").agg(F.max("batch_date").alias("batch_date")))
-    keyed = ledger.join(latest, ["transaction_id", "batch_date"], "left_semi")
-    return keyed.unionByName(ledger.where(F.col("transaction_id").isNull()))
+    dated = ledger.where(F.col("transaction_id").isNull() | F.col("batch_date").isNotNull())
+    return dated.join(closing_times(ledger), ["transaction_id", "batch_date"], "left_anti").select(*ledger.columns)
+
+
+def delivered_again(ledger: DataFrame, by: str) -> DataFrame:
+    """Ids found in two or more different ``by`` (files or batch days), with the earliest as ``first``."""
+    return ledger.select("transaction_id", by).distinct().groupBy("transaction_id").agg(
+        F.min(by).alias("first"), F.count(by).alias("_n")).where(F.col("_n") > 1).drop("_n")
 
 
 def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str = "id"
@@ -127,7 +134,7 @@ def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str
     shared checkpoint folder together with the task that wrote it and its place
     there, so the numbers hold however later reads split the files. The counts
     per group and task give every run of rows its offset; these are summed in
-    Spark. ``start`` is the largest id already handed out. Returns the numbered
+    Spark and broadcast, so the rows themselves stay where they are. ``start`` is the largest id already handed out. Returns the numbered
     frame and the row count per group.
     """
     from cardscreen.plans.store import materialize
@@ -149,7 +156,7 @@ def assign_dense_ids(df: DataFrame, order_col: str, start: int = 0, id_col: str
                .join(begin, F.col(order_col).eqNullSafe(F.col("_group")))
                .select(F.col("_group"), F.col("_task").alias("_run_task"),
                        (F.col("_begin") + F.col("_before") - F.col("_first") + 1).alias("_offset")))
-    numbered = located.join(offsets, F.col(order_col).eqNullSafe(F.col("_group"))
+    numbered = located.join(F.broadcast(offsets), F.col(order_col).eqNullSafe(F.col("_group"))
                             & (F.col("_task") == F.col("_run_task"))).select(
         (F.col("_place") + F.col("_offset")).cast("long").alias(id_col), *[F.col(c) for c in df.columns])
     return numbered, dict(groups)
