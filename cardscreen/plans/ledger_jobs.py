@@ -17,7 +17,7 @@ from cardscreen import schemas
 from cardscreen.functions import file_day
 from cardscreen.operators import ledger as L
 from cardscreen.plans.ledger_store import LedgerStore
-from cardscreen.plans.store import work_root
+from cardscreen.plans.store import materialize, work_root
 from cardscreen.plans.week import Screening
 
 SCREENED_THROUGH = dt.date(2024, 5, 9)
@@ -73,14 +73,9 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines loaded, lines quarantined, and loaded lines re-delivering an earlier id."""
     s = Screening(spark, folder)
     files = s.lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    per_id = s.valid.groupBy("file_name", "batch_date", "transaction_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    first = per_id.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
-        F.min("batch_date").alias("first_batch"))
-    loaded = per_id.join(first, "transaction_id", "left").groupBy("file_name").agg(
-        F.sum("n").alias("loaded"),
-        F.sum(F.when(F.col("batch_date") > F.col("first_batch"), F.col("n")).otherwise(0))
-        .alias("redelivered"))
+    again = materialize(L.delivered_again(s.valid.where(F.col("transaction_id").isNotNull()), "batch_date"), "again")
+    loaded = s.valid.join(again, "transaction_id", "left").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("loaded"), F.count_if(F.col("batch_date") > F.col("first")).alias("redelivered"))
     out = files.join(loaded, "file_name", "left")
     return out.select(
         "file_name", file_day("file_name").alias("batch_date"),
