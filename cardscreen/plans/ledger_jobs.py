@@ -111,7 +111,9 @@ def redelivered_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids delivered in more than one file, and whether the deliveries disagree."""
     s = Screening(spark, folder)
     vals = ["transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal"]
-    distinct_lines = s.valid.select("transaction_id", "file_name", "batch_date", *vals).distinct()
+    again = materialize(L.delivered_again(s.valid, "file_name").select(F.col("transaction_id").alias("_id")), "again")
+    repeated = s.valid.join(again, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi")
+    distinct_lines = repeated.select("transaction_id", "file_name", "batch_date", *vals).distinct()
     per_id = distinct_lines.groupBy("transaction_id").agg(
         F.count_distinct("file_name").alias("files"),
         F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch"),

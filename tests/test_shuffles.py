@@ -48,6 +48,11 @@ def test_only_ids_delivered_again_are_looked_up(spark):
         ("", "2024-01-01"), ("", "2024-01-02"), ("a", "2024-01-02"), ("b", "2024-01-01"), ("b", "2024-01-01")]
 
 
+def test_ids_in_one_file_only_are_not_compared(spark):
+    assert sorted((r.transaction_id or "", r.first) for r in L.delivered_again(delivered(spark), "file_name").collect()) \
+        == [("", FIRST), ("a", FIRST)]
+
+
 def test_the_day_in_a_file_name_is_searched_once(spark):
     names = ["transactions_06052024.txt", "x\n0605202406.txt", "2024-05-06", "06052024", "99992024", "", None]
     day = file_day("name")
