@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
@@ -148,10 +148,13 @@ def _identity(hits: DataFrame, owners: DataFrame, label: str) -> DataFrame:
 
 def city_hop_hits(with_prev: DataFrame, seconds: int = CITY_HOP_SECONDS) -> DataFrame:
     """Rows whose previous card transaction was in another known city at most ``seconds`` earlier."""
-    return with_prev.where(
-        F.col("prev_date").isNotNull() & within("transaction_date", "prev_date", seconds)
-        & F.col("terminal_city").isNotNull() & F.col("prev_city").isNotNull()
-        & (F.col("terminal_city") != F.col("prev_city")))
+    return with_prev.where(_is_city_hop(seconds))
+
+
+def _is_city_hop(seconds: int) -> Column:
+    return (F.col("prev_date").isNotNull() & within("transaction_date", "prev_date", seconds)
+            & F.col("terminal_city").isNotNull() & F.col("prev_city").isNotNull()
+            & (F.col("terminal_city") != F.col("prev_city")))
 
 
 def fraud_city_hop(txns_with_city: DataFrame, owners: DataFrame,
@@ -164,10 +167,13 @@ def fraud_city_hop(txns_with_city: DataFrame, owners: DataFrame,
 
 def ladder_steps(txns: DataFrame, direction: str = "rising", carry: bool = True) -> DataFrame:
     """Non-deposit rows with ``prev_amount`` (same card and type) and the ``up`` step flag."""
+    return _with_steps(txns.where(F.col("oper_type") != F.lit(schemas.DEPOSIT)), direction, carry)
+
+
+def _with_steps(txns: DataFrame, direction: str, carry: bool) -> DataFrame:
     if direction not in ("rising", "falling"):
         raise ValueError(f"unknown ladder direction {direction!r}")
-    kept = txns.where(F.col("oper_type") != F.lit(schemas.DEPOSIT))
-    with_prev = ordered_lags(kept, [*CARD_BATCH, "oper_type"], row_order(),
+    with_prev = ordered_lags(txns, [*CARD_BATCH, "oper_type"], row_order(),
                              [Lag("prev_amount", "amount", 1)], carry)
     step = (F.col("prev_amount") < F.col("amount")) if direction == "rising" else (
         F.col("prev_amount") > F.col("amount"))
@@ -175,13 +181,14 @@ def ladder_steps(txns: DataFrame, direction: str = "rising", carry: bool = True)
         "ok", flag(F.col("oper_result") == F.lit(schemas.SUCCESS)))
 
 
-def ladder_windows(steps: DataFrame, carry: bool = True, more: Sequence[Lag] = ()) -> DataFrame:
+def ladder_windows(steps: DataFrame, carry: bool = True, more: Sequence[Lag] = (),
+                   group: Sequence[str] = tuple(CARD_BATCH)) -> DataFrame:
     """Rise and success sums over each row and the card's three previous rows; ``more`` adds columns of these."""
     back = LADDER_STEPS - 1
     lags = [*more, *(Lag(f"up_{k}", "up", k) for k in range(1, back + 1))]
     lags += [Lag(f"ok_{k}", "ok", k) for k in range(1, back + 1)]
     lags += [Lag("third_prev_date", "transaction_date", back)]
-    w = ordered_lags(steps, CARD_BATCH, row_order(), lags, carry)
+    w = ordered_lags(steps, list(group), row_order(), lags, carry)
     rise = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"up_{k}"), F.lit(0))
                                        for k in range(1, back + 1)], F.col("up"))
     oks = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"ok_{k}"), F.lit(0))
@@ -190,10 +197,55 @@ def ladder_windows(steps: DataFrame, carry: bool = True, more: Sequence[Lag] = (
 
 
 def ladder_hits(windows: DataFrame, seconds: int = LADDER_SECONDS) -> DataFrame:
-    return windows.where(
-        (F.col("rise_sum") == LADDER_STEPS) & (F.col("ok_sum") == 1) & (F.col("ok") == 1)
-        & F.col("third_prev_date").isNotNull()
-        & within("transaction_date", "third_prev_date", seconds))
+    return windows.where(_is_ladder(seconds))
+
+
+def _is_ladder(seconds: int) -> Column:
+    return ((F.col("rise_sum") == LADDER_STEPS) & (F.col("ok_sum") == 1) & (F.col("ok") == 1)
+            & F.col("third_prev_date").isNotNull()
+            & within("transaction_date", "third_prev_date", seconds))
+
+
+def sequence_hits(txns: DataFrame, terminals: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+                  hop_seconds: int = CITY_HOP_SECONDS, ladder_seconds: int = LADDER_SECONDS,
+                  direction: str = "rising", evidence: Sequence[str] = ()) -> DataFrame:
+    """The rows that the two sequence rules hit, once per rule, labelled with ``event_type``.
+
+    ``since`` is the time of the earliest row the rule looked at; ``evidence`` names
+    columns of all these rows to bring along as an array. The transactions are shuffled
+    once, by batch and card, and every window of both rules runs on them there. Only
+    where a group is large enough to be split does each rule take its own way.
+    """
+    tagged, split = sliced(txns, split_rows)
+    rows = with_terminal(tagged, terminals)
+    if not split:
+        rows = rows.repartition(*CARD_BATCH)
+    back = [f"_prev_{k}" for k in range(1, LADDER_STEPS)]
+    one, more = [], []
+    if evidence:
+        rows = rows.withColumn("_txn", F.struct(*evidence))
+        one = [Lag("_prev", "_txn", 1)]
+        more = [Lag(name, "_txn", k) for k, name in enumerate(back, 1)]
+
+    def hit(label: str, since: str, seen: list[str]) -> Column:
+        return F.struct(F.lit(label).alias("event_type"), F.col(since).alias("since"),
+                        *([F.array("_txn", *seen).alias("evidence")] if evidence else []))
+
+    hop = hit(schemas.LABEL_CITY_HOP, "prev_date", ["_prev"])
+    ladder = hit(schemas.LABEL_AMOUNT_LADDER, "third_prev_date", back)
+    kept = ["card_num", "transaction_date", "amount", "report_dt"]
+    if split:
+        hops = city_hop_hits(card_previous_city(rows, True, one), hop_seconds)
+        ladders = ladder_hits(ladder_windows(ladder_steps(rows, direction), True, more), ladder_seconds)
+        return hops.select(*kept, hop.alias("_hit")).unionByName(ladders.select(*kept, ladder.alias("_hit"))).select(
+            *kept, "_hit.*")
+    steps = _with_steps(card_previous_city(rows, False, one), direction, False).withColumn(
+        "_counts", F.coalesce(F.col("oper_type") != F.lit(schemas.DEPOSIT), F.lit(False)))
+    seen = ladder_windows(steps, False, more, [*CARD_BATCH, "_counts"]).withColumn(
+        "_hop", F.coalesce(_is_city_hop(hop_seconds), F.lit(False))).withColumn(
+        "_ladder", F.col("_counts") & F.coalesce(_is_ladder(ladder_seconds), F.lit(False)))
+    return seen.where(F.col("_hop") | F.col("_ladder")).select(*kept, F.explode(F.array_compact(F.array(
+        F.when(F.col("_hop"), hop), F.when(F.col("_ladder"), ladder)))).alias("_hit")).select(*kept, "_hit.*")
 
 
 def fraud_amount_ladder(txns: DataFrame, owners: DataFrame, direction: str = "rising",
@@ -219,13 +271,13 @@ def fraud_report(txns: DataFrame, owners: DataFrame, terminals: DataFrame, black
     """All five rules' hits for the given batches, a bag union stamped with each run time."""
     rows = screening_rows(txns)
     card_days = card_day_firsts(rows)
-    tagged, split = sliced(rows, split_rows)
+    hits = sequence_hits(rows, terminals, split_rows, direction=ladder_direction).join(
+        card_identity(owners), "card_num", "left")
     parts = [
         fraud_expired_passport(card_days, owners),
         fraud_blacklisted_passport(card_days, owners, blacklist, blacklist_when),
         fraud_expired_account(card_days, owners),
-        fraud_city_hop(with_terminal(tagged, terminals), owners, carry=split),
-        fraud_amount_ladder(tagged, owners, ladder_direction, carry=split),
+        hits.withColumnRenamed("transaction_date", "event_dt").select(*schemas.REPORT_COLUMNS),
     ]
     return reduce(DataFrame.unionByName, parts)
 

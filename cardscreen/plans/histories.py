@@ -91,8 +91,9 @@ def build_history(snapshots: DataFrame, feed: Feed, null_safe: bool = False) ->
                                  feed.values, null_safe)
     stored = materialize(rows.select(*feed.keys, *feed.values, "deleted_flg", "start_dttm",
                                      "end_dttm"), f"{feed.name}-history")
-    history = assign_dense_ids(stored, "start_dttm")[0].select(
-        "id", *feed.keys, *feed.values, "deleted_flg", "start_dttm", "end_dttm")
+    # Written again with its ids, so that its size is known and joins can broadcast it if it is small.
+    history = materialize(assign_dense_ids(stored, "start_dttm")[0].select(
+        "id", *feed.keys, *feed.values, "deleted_flg", "start_dttm", "end_dttm"), f"{feed.name}-numbered")
     return HistoryBuild(history=history, changes=changes, validation=validate(snapshots, feed), days=days)
 
 

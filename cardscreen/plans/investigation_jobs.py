@@ -15,7 +15,7 @@ from cardscreen import schemas
 from cardscreen.functions import valid_at
 from cardscreen.operators import rules
 from cardscreen.operators.owners import card_identity
-from cardscreen.operators.sequence import Lag
+from cardscreen.plans.store import materialize
 from cardscreen.plans.week import Screening
 
 HOP_LIMITS = (900, 1800, 3600, 7200)
@@ -25,19 +25,9 @@ TXN_COLUMNS = schemas.TXN_TYPED.fieldNames()
 PERSON = ["passport", "fio", "phone"]
 
 
-def _sequence_hits(s: Screening, hop_seconds: int, ladder_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """The rows that the two sequence rules hit, with ``evidence``: the rows each rule looked at.
-
-    A hit brings along what its window saw, so nobody has to look it up again.
-    """
-    tagged, split = rules.sliced(s.screening_rows.withColumn("_txn", F.struct(*TXN_COLUMNS)), s.split_rows)
-    hops = rules.city_hop_hits(rules.card_previous_city(
-        rules.with_terminal(tagged, s.terminals().history), split, [Lag("_prev", "_txn", 1)]), hop_seconds)
-    back = [Lag(f"_prev_{k}", "_txn", k) for k in range(1, rules.LADDER_STEPS)]
-    ladders = rules.ladder_hits(rules.ladder_windows(
-        rules.ladder_steps(tagged, carry=split), split, back), ladder_seconds)
-    return (hops.withColumn("evidence", F.array("_txn", "_prev")),
-            ladders.withColumn("evidence", F.array("_txn", *[lag.out for lag in back])))
+def _sequence_hits(s: Screening, **options) -> DataFrame:
+    """The hits of the two sequence rules, written to the shared checkpoint folder, since jobs read them repeatedly."""
+    return materialize(rules.sequence_hits(s.screening_rows, s.terminals().history, s.split_rows, **options), "hits")
 
 
 # Evidence ---------------------------------------------------------------------
@@ -53,12 +43,10 @@ def _owner_evidence(rows: DataFrame, people: DataFrame, meets: Column, label: st
     return found.join(first, same).select("event_dt", *PERSON, F.lit(label).alias("event_type"), "report_dt", "txn.*")
 
 
-def _hit_evidence(hits: DataFrame, owners: DataFrame, label: str) -> DataFrame:
+def _hit_evidence(hits: DataFrame, owners: DataFrame) -> DataFrame:
     """The rows behind each hit, once for every owner row of its card."""
-    return hits.select("card_num", F.col("transaction_date").alias("event_dt"), "report_dt", "evidence").join(
-        card_identity(owners), "card_num", "left").select(
-        "event_dt", *PERSON, F.lit(label).alias("event_type"), "report_dt", F.explode("evidence").alias("txn")).select(
-        "event_dt", *PERSON, "event_type", "report_dt", "txn.*")
+    return hits.withColumnRenamed("transaction_date", "event_dt").join(card_identity(owners), "card_num", "left").select(
+        *schemas.REPORT_COLUMNS, F.explode("evidence").alias("txn")).select(*schemas.REPORT_COLUMNS, "txn.*")
 
 
 def report_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +66,12 @@ def report_evidence(spark: SparkSession, folder: str) -> DataFrame:
         F.min("passport_valid_to").alias("passport_valid_to"), F.min("account_valid_to").alias("account_valid_to"))
     listed = s.blacklist().history.where(F.col("deleted_flg") == 0).select(
         "passport", F.col("date").alias("listed"), "start_dttm", "end_dttm")
-    hops, ladders = _sequence_hits(s, rules.CITY_HOP_SECONDS, rules.LADDER_SECONDS)
     parts = [
         _owner_evidence(rows, people, F.col("day") > F.col("passport_valid_to"), schemas.LABEL_EXPIRED_PASSPORT),
         _owner_evidence(rows, people.join(listed, "passport"), valid_at("report_dt") & (F.col("day") <= F.col("listed")),
                         schemas.LABEL_BLACKLISTED_PASSPORT),
         _owner_evidence(rows, people, F.col("day") > F.col("account_valid_to"), schemas.LABEL_EXPIRED_ACCOUNT),
-        _hit_evidence(hops, s.owners, schemas.LABEL_CITY_HOP),
-        _hit_evidence(ladders, s.owners, schemas.LABEL_AMOUNT_LADDER),
+        _hit_evidence(_sequence_hits(s, evidence=TXN_COLUMNS), s.owners),
     ]
     return reduce(DataFrame.unionByName, parts).select(*schemas.REPORT_COLUMNS, *TXN_COLUMNS)
 
@@ -119,13 +105,10 @@ def rule_limit_study(spark: SparkSession, folder: str, hop_limits: tuple[int, ..
     """Hits, cards and amounts that the two sequence rules would give under several time limits."""
     s = Screening(spark, folder)
     s.store_valid()
-    hops, ladders = _sequence_hits(s, max(hop_limits), max(ladder_limits))
-
-    def span(earlier: str) -> Column:
-        return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col("transaction_date"))
-
-    return hits_by_limit(hops, span("prev_date"), hop_limits, hop_label).unionByName(
-        hits_by_limit(ladders, span("third_prev_date"), ladder_limits, ladder_label))
+    hits = _sequence_hits(s, hop_seconds=max(hop_limits), ladder_seconds=max(ladder_limits))
+    span = F.timestamp_diff("MICROSECOND", F.col("since"), F.col("transaction_date"))
+    return hits_by_limit(hits.where(F.col("event_type") == schemas.LABEL_CITY_HOP), span, hop_limits, hop_label).unionByName(
+        hits_by_limit(hits.where(F.col("event_type") == schemas.LABEL_AMOUNT_LADDER), span, ladder_limits, ladder_label))
 
 
 # Terminals in common ----------------------------------------------------------------
@@ -138,9 +121,7 @@ def terminal_common_point(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = Screening(spark, folder)
     s.store_valid()
-    hits = _sequence_hits(s, rules.CITY_HOP_SECONDS, rules.LADDER_SECONDS)
-    first_hit = reduce(DataFrame.unionByName, [h.select("card_num", "transaction_date") for h in hits]).where(
-        F.col("card_num").isNotNull()).groupBy("card_num").agg(F.min("transaction_date").alias("first_hit"))
+    first_hit = _sequence_hits(s).where(F.col("card_num").isNotNull()).groupBy("card_num").agg(F.min("transaction_date").alias("first_hit"))
     first_use = s.current.where(F.col("card_num").isNotNull() & F.col("terminal").isNotNull()).groupBy(
         "terminal", "card_num").agg(F.min("transaction_date").alias("first_use"))
     return first_use.join(first_hit, "card_num", "left").groupBy("terminal").agg(

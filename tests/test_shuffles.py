@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 
-from builders import lines
+from builders import at, lines, screening, terminal_history
 from pyspark.sql import functions as F
 
+from cardscreen import schemas
 from cardscreen.functions import file_day
 from cardscreen.operators import ledger as L
+from cardscreen.operators import rules
 
 FIRST, SECOND = "transactions_01012024.txt", "transactions_02012024.txt"
 
@@ -33,6 +36,15 @@ def delivered(spark):
                                               ("b", *row, FIRST), (None, *row, FIRST), (None, *row, SECOND)]))
 
 
+def test_both_sequence_rules_run_on_one_shuffle(spark):
+    rows = screening(spark, [("1", at(0), 1, "c", "PAYMENT", "REJECT", "t1", at(0).date()),
+                             ("2", at(5), 2, "c", "PAYMENT", "SUCCESS", "t2", at(0).date())])
+    hits = rules.sequence_hits(rules.screening_rows(rows), terminal_history(spark, [("t1", "A"), ("t2", "B")]))
+    assert [(r.event_type, r.transaction_date, r.since) for r in hits.collect()] == [
+        (schemas.LABEL_CITY_HOP, at(5), at(0))]
+    assert len(re.findall(r"Exchange hashpartitioning\(file_name", plan(hits).split("== Initial Plan ==")[-1])) == 1
+
+
 def test_numbering_does_not_move_the_rows(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         numbered, counts = L.assign_dense_ids(spark.range(20).select((F.col("id") % 2).alias("g")), "g")
