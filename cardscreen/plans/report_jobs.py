@@ -118,8 +118,8 @@ def fraud_city_hop_continuous(spark: SparkSession, folder: str) -> DataFrame:
     batches by time, id and batch day.
     """
     s = Screening(spark, folder)
-    rows = rules.with_terminal(s.screening_rows, s.terminals().history)
-    tagged, split = split_hot_groups(rows, ["card_num"], "transaction_date", s.split_rows)
+    rows, split = split_hot_groups(s.screening_rows, ["card_num"], "transaction_date", s.split_rows)
+    tagged = rules.with_terminal(rows, s.terminals().history)
     order = [F.col(c).asc_nulls_last() for c in (
         "transaction_date", "transaction_id", "batch_date", *rules.ORDER_COLUMNS[2:])]
     prev = ordered_lags(tagged, ["card_num"], order, [
