@@ -12,6 +12,7 @@ from cardscreen import schemas
 from cardscreen.functions import file_day
 from cardscreen.operators import ledger as L
 from cardscreen.operators import rules
+from cardscreen.streaming.feeds import DeliveredInputs
 
 FIRST, SECOND = "transactions_01012024.txt", "transactions_02012024.txt"
 
@@ -71,3 +72,14 @@ def test_the_day_in_a_file_name_is_searched_once(spark):
     assert str(day).count("regexp") == 1
     found = spark.createDataFrame([(n,) for n in names], "name string").select(day.alias("d")).collect()
     assert [str(r.d) for r in found] == ["2024-05-06", "2024-05-06", "None", "2024-05-06", "None", "None", "None"]
+
+
+def test_an_arrived_text_file_is_read_by_several_tasks(spark, tmp_path):
+    text = [";".join(schemas.TXN_FIELDS)] + [f"{i};2024-01-01 10:00:00;1;c;PAYMENT;SUCCESS;t" for i in range(200)]
+    for name in (FIRST, SECOND):
+        (tmp_path / name).write_text("\n".join(text) + "\n")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        rows = DeliveredInputs(spark, str(tmp_path), f"file://{tmp_path}").lines_of([FIRST])
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted(int(r.transaction_id) for r in rows.collect()) == list(range(200))
+        assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {FIRST}
