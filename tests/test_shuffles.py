@@ -12,6 +12,7 @@ from cardscreen import schemas
 from cardscreen.functions import file_day
 from cardscreen.operators import ledger as L
 from cardscreen.operators import rules
+from cardscreen.plans.store import materialize
 from cardscreen.streaming.feeds import DeliveredInputs
 
 FIRST, SECOND = "transactions_01012024.txt", "transactions_02012024.txt"
@@ -54,6 +55,15 @@ def test_numbering_does_not_move_the_rows(spark):
     assert sorted(r.id for r in numbered.collect()) == list(range(1, 21))
 
 
+def test_rows_written_apart_are_numbered_where_they_lie(spark):
+    rows = spark.range(0, 40, 1, 4).select("id", (F.col("id") % 3).alias("g"))
+    numbered, counts = L.assign_dense_ids(L.with_places(materialize(rows, "apart", ["g"])), "g", 5, "n")
+    assert all("/apart-" in f for f in numbered.inputFiles()) and numbered.columns == ["n", "id", "g"]
+    got = sorted((r.n, r.g) for r in numbered.collect())
+    assert [n for n, _ in got] == list(range(6, 46)) and [g for _, g in got] == sorted(g for _, g in got)
+    assert counts == {0: 14, 1: 13, 2: 13}
+
+
 def test_only_ids_delivered_again_are_looked_up(spark):
     valid = delivered(spark)
     assert [(r.transaction_id, str(r.batch_date)) for r in L.closing_times(valid).collect()] == [("a", "2024-01-01")]
