@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cardscreen import schemas
 from cardscreen.functions import flag, valid_at, within
 from cardscreen.operators.owners import card_identity
-from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS, Lag, ordered_lags, split_hot_groups
+from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS, HOT, Lag, ordered_lags, split_hot_groups
 
 CITY_HOP_SECONDS = 3600
 LADDER_SECONDS = 20 * 60
@@ -214,10 +214,20 @@ def sequence_hits(txns: DataFrame, terminals: DataFrame, split_rows: int = DEFAU
     ``since`` is the time of the earliest row the rule looked at; ``evidence`` names
     columns of all these rows to bring along as an array. The transactions are shuffled
     once, by batch and card, and every window of both rules runs on them there. Only
-    where a group is large enough to be split does each rule take its own way.
+    for the groups that are large enough to be split does each rule take its own way.
     """
     tagged, split = sliced(txns, split_rows)
     rows = with_terminal(tagged, terminals)
+    options = hop_seconds, ladder_seconds, direction, evidence
+    if not split:
+        return _hits_in_groups(rows, False, *options)
+    return _hits_in_groups(rows.where(~F.col(HOT)), False, *options).unionByName(
+        _hits_in_groups(rows.where(F.col(HOT)), True, *options))
+
+
+def _hits_in_groups(rows: DataFrame, split: bool, hop_seconds: int, ladder_seconds: int, direction: str,
+                    evidence: Sequence[str]) -> DataFrame:
+    """The hits of both sequence rules among rows whose groups are all whole, or all split."""
     if not split:
         rows = rows.repartition(*CARD_BATCH)
     back = [f"_prev_{k}" for k in range(1, LADDER_STEPS)]

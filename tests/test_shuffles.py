@@ -64,6 +64,17 @@ def test_rows_written_apart_are_numbered_where_they_lie(spark):
     assert counts == {0: 14, 1: 13, 2: 13}
 
 
+def test_only_large_groups_are_cut(spark):
+    rows = rules.screening_rows(screening(spark, [
+        (f"{i}", at(i), i, card, "PAYMENT", "SUCCESS" if i % 4 == 3 else "REJECT", f"t{i % 2}", at(0).date())
+        for card, n in (("large", 40), ("small", 8), (None, 6)) for i in range(n)]))
+    terminals = terminal_history(spark, [("t0", "A"), ("t1", "B")])
+    cut, whole = (rules.sequence_hits(rows, terminals, n) for n in (10, 100))
+    assert plan(cut).split("== Initial Plan ==")[-1].count("REPARTITION_BY_COL") == 1
+    found = [sorted(map(str, df.collect())) for df in (cut, whole)]
+    assert found[0] == found[1] and len(found[0]) > 50
+
+
 def test_only_ids_delivered_again_are_looked_up(spark):
     valid = delivered(spark)
     assert [(r.transaction_id, str(r.batch_date)) for r in L.closing_times(valid).collect()] == [("a", "2024-01-01")]
