@@ -13,6 +13,7 @@ from cardscreen.functions import file_day
 from cardscreen.operators import ledger as L
 from cardscreen.operators import rules
 from cardscreen.plans.store import materialize
+from cardscreen.sources.delimited import stream_transaction_lines
 from cardscreen.streaming.feeds import DeliveredInputs
 
 FIRST, SECOND = "transactions_01012024.txt", "transactions_02012024.txt"
@@ -104,3 +105,20 @@ def test_an_arrived_text_file_is_read_by_several_tasks(spark, tmp_path):
         assert rows.rdd.getNumPartitions() > 1
         assert sorted(int(r.transaction_id) for r in rows.collect()) == list(range(200))
         assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {FIRST}
+
+
+def test_a_streamed_text_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    def streamed(name: str, terminal: str) -> tuple[int, int, set[str]]:
+        folder, seen = tmp_path / name, []
+        folder.mkdir()
+        (folder / FIRST).write_text("\n".join([";".join(schemas.TXN_FIELDS)] + [
+            f"{i};2024-01-01 10:00:00;1;c;PAYMENT;SUCCESS;{terminal}" for i in range(200)]) + "\n")
+        stream_transaction_lines(spark, str(folder)).writeStream.foreachBatch(lambda df, _: seen.append(
+            (df.rdd.getNumPartitions(), df.count(), {r.terminal for r in df.collect()}))).option(
+            "checkpointLocation", str(tmp_path / f"{name}-checkpoint")).trigger(availableNow=True).start().awaitTermination()
+        return seen[0]
+
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        tasks, *rows = streamed("plain", "t")
+        assert tasks > 1 and rows == [200, {"t"}]
+        assert streamed("broken", '"t\nu"') == (1, 200, {"t\nu"})
