@@ -18,13 +18,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.functions import flag, valid_at, within
 from cardscreen.operators.owners import card_identity
-from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS, HOT, Lag, ordered_lags, split_hot_groups
+from cardscreen.operators.sequence import DEFAULT_SPLIT_ROWS, HOT, Lag, ordered_lags, split_hot_groups, wide_groups
 
 CITY_HOP_SECONDS = 3600
 LADDER_SECONDS = 20 * 60
@@ -56,10 +56,11 @@ def _report(df: DataFrame, label: str) -> DataFrame:
 
 
 def card_day_firsts(txns: DataFrame) -> DataFrame:
-    """Earliest transaction per batch, card and transaction day (pre-aggregation)."""
+    """First and last transaction and their number per batch, card and transaction day (pre-aggregation)."""
     return txns.groupBy(*CARD_BATCH, "report_dt",
                         F.to_date("transaction_date").alias("txn_day")).agg(
-        F.min("transaction_date").alias("first_dt"))
+        F.min("transaction_date").alias("first_dt"), F.max("transaction_date").alias("last_dt"),
+        F.count(F.lit(1)).alias("n"))
 
 
 def _owned(card_days: DataFrame, owners: DataFrame) -> DataFrame:
@@ -126,12 +127,16 @@ def with_terminal(txns: DataFrame, terminals: DataFrame, at_col: str = "report_d
                     "terminal_address")
 
 
-def sliced(txns: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataFrame, bool]:
+def sliced(txns: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+           card_days: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Tag rows with the time slices that split very large card-batch groups.
 
-    Returns the tagged rows and whether any group was split.
+    Returns the tagged rows and whether any group was split. With the rows'
+    ``card_days``, the groups are found from these.
     """
-    return split_hot_groups(txns, CARD_BATCH, "transaction_date", split_rows)
+    large = None if card_days is None else wide_groups(card_days.groupBy(*CARD_BATCH).agg(
+        F.sum("n").alias("_n"), F.min("first_dt").alias("_t0"), F.max("last_dt").alias("_t1")), CARD_BATCH, split_rows)
+    return split_hot_groups(txns, CARD_BATCH, "transaction_date", split_rows, large)
 
 
 def card_previous_city(txns_with_city: DataFrame, carry: bool = True, more: Sequence[Lag] = ()) -> DataFrame:
@@ -208,7 +213,8 @@ def _is_ladder(seconds: int) -> Column:
 
 def sequence_hits(txns: DataFrame, terminals: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
                   hop_seconds: int = CITY_HOP_SECONDS, ladder_seconds: int = LADDER_SECONDS,
-                  direction: str = "rising", evidence: Sequence[str] = ()) -> DataFrame:
+                  direction: str = "rising", evidence: Sequence[str] = (),
+                  card_days: DataFrame | None = None) -> DataFrame:
     """The rows that the two sequence rules hit, once per rule, labelled with ``event_type``.
 
     ``since`` is the time of the earliest row the rule looked at; ``evidence`` names
@@ -216,7 +222,7 @@ def sequence_hits(txns: DataFrame, terminals: DataFrame, split_rows: int = DEFAU
     once, by batch and card, and every window of both rules runs on them there. Only
     for the groups that are large enough to be split does each rule take its own way.
     """
-    tagged, split = sliced(txns, split_rows)
+    tagged, split = sliced(txns, split_rows, card_days)
     rows = with_terminal(tagged, terminals)
     options = hop_seconds, ladder_seconds, direction, evidence
     if not split:
@@ -229,7 +235,7 @@ def _hits_in_groups(rows: DataFrame, split: bool, hop_seconds: int, ladder_secon
                     evidence: Sequence[str]) -> DataFrame:
     """The hits of both sequence rules among rows whose groups are all whole, or all split."""
     if not split:
-        rows = rows.repartition(*CARD_BATCH)
+        return _hits_in_whole_groups(rows, hop_seconds, ladder_seconds, direction, evidence)
     back = [f"_prev_{k}" for k in range(1, LADDER_STEPS)]
     one, more = [], []
     if evidence:
@@ -237,25 +243,57 @@ def _hits_in_groups(rows: DataFrame, split: bool, hop_seconds: int, ladder_secon
         one = [Lag("_prev", "_txn", 1)]
         more = [Lag(name, "_txn", k) for k, name in enumerate(back, 1)]
 
-    def hit(label: str, since: str, seen: list[str]) -> Column:
-        return F.struct(F.lit(label).alias("event_type"), F.col(since).alias("since"),
-                        *([F.array("_txn", *seen).alias("evidence")] if evidence else []))
-
-    hop = hit(schemas.LABEL_CITY_HOP, "prev_date", ["_prev"])
-    ladder = hit(schemas.LABEL_AMOUNT_LADDER, "third_prev_date", back)
-    kept = ["card_num", "transaction_date", "amount", "report_dt"]
-    if split:
-        hops = city_hop_hits(card_previous_city(rows, True, one), hop_seconds)
-        ladders = ladder_hits(ladder_windows(ladder_steps(rows, direction), True, more), ladder_seconds)
-        return hops.select(*kept, hop.alias("_hit")).unionByName(ladders.select(*kept, ladder.alias("_hit"))).select(
-            *kept, "_hit.*")
-    steps = _with_steps(card_previous_city(rows, False, one), direction, False).withColumn(
-        "_counts", F.coalesce(F.col("oper_type") != F.lit(schemas.DEPOSIT), F.lit(False)))
-    seen = ladder_windows(steps, False, more, [*CARD_BATCH, "_counts"]).withColumn(
-        "_hop", F.coalesce(_is_city_hop(hop_seconds), F.lit(False))).withColumn(
-        "_ladder", F.col("_counts") & F.coalesce(_is_ladder(ladder_seconds), F.lit(False)))
-    return seen.where(F.col("_hop") | F.col("_ladder")).select(*kept, F.explode(F.array_compact(F.array(
-        F.when(F.col("_hop"), hop), F.when(F.col("_ladder"), ladder)))).alias("_hit")).select(*kept, "_hit.*")
+    hop = _hit(schemas.LABEL_CITY_HOP, "prev_date", ["_prev"], evidence)
+    ladder = _hit(schemas.LABEL_AMOUNT_LADDER, "third_prev_date", back, evidence)
+    hops = city_hop_hits(card_previous_city(rows, True, one), hop_seconds)
+    ladders = ladder_hits(ladder_windows(ladder_steps(rows, direction), True, more), ladder_seconds)
+    return hops.select(*HIT_COLUMNS, hop.alias("_hit")).unionByName(
+        ladders.select(*HIT_COLUMNS, ladder.alias("_hit"))).select(*HIT_COLUMNS, "_hit.*")
+
+
+HIT_COLUMNS = ["card_num", "transaction_date", "amount", "report_dt"]
+
+
+def _hit(label: str, since: str, seen: Sequence[str], evidence: Sequence[str]) -> Column:
+    return F.struct(F.lit(label).alias("event_type"), F.col(since).alias("since"),
+                    *([F.array("_txn", *seen).alias("evidence")] if evidence else []))
+
+
+def _hits_in_whole_groups(rows: DataFrame, hop_seconds: int, ladder_seconds: int, direction: str,
+                          evidence: Sequence[str]) -> DataFrame:
+    """The hits of both sequence rules, from two sorts of each card's rows.
+
+    The first, by operation type, gives each row its step. In the second, by time alone, a
+    row sees the one before it, and the three steps before it past all deposits. A ladder
+    is a successful rise after three rises that failed.
+    """
+    card = CARD_BATCH[::-1]  # Sorts compare cards first: file names hardly differ.
+    if evidence:
+        rows = rows.withColumn("_txn", F.struct(*evidence))
+    txn = ["_txn"] if evidence else []
+    by_type = Window.partitionBy(*card, "oper_type").orderBy(*row_order())
+    by_time = Window.partitionBy(*card).orderBy(*row_order())
+    before = F.lag("amount").over(by_type)
+    rises = before < F.col("amount") if direction == "rising" else before > F.col("amount")
+    ok = F.col("oper_result").eqNullSafe(F.lit(schemas.SUCCESS))
+    steps = rows.repartition(*CARD_BATCH).withColumn("_up", F.coalesce(rises, F.lit(False))).withColumn(
+        "_step", F.when(F.col("oper_type") != F.lit(schemas.DEPOSIT), F.struct(
+            (F.col("_up") & ~ok).alias("failed_rise"), "transaction_date", *txn)))
+    seen = steps.select(
+        *HIT_COLUMNS, *txn, "terminal_city", (F.col("_up") & ok & F.col("_step").isNotNull()).alias("_top"),
+        F.lag(F.struct("transaction_date", "terminal_city", *txn)).over(by_time).alias("_last"),
+        *[F.expr(f"lag(_step, {k}) IGNORE NULLS").over(by_time).alias(f"_step_{k}") for k in range(1, LADDER_STEPS)])
+    back = [f"_step_{k}" for k in range(1, LADDER_STEPS)]
+    found = seen.withColumns({
+        "prev_date": F.col("_last.transaction_date"), "prev_city": F.col("_last.terminal_city"),
+        "third_prev_date": F.col(f"{back[-1]}.transaction_date")}).withColumns({
+            "_hop": F.coalesce(_is_city_hop(hop_seconds), F.lit(False)),
+            "_ladder": F.coalesce(reduce(lambda a, b: a & b, [F.col(f"{s}.failed_rise") for s in back], F.col("_top"))
+                                  & within("transaction_date", "third_prev_date", ladder_seconds), F.lit(False))})
+    hop = _hit(schemas.LABEL_CITY_HOP, "prev_date", ["_last._txn"], evidence)
+    ladder = _hit(schemas.LABEL_AMOUNT_LADDER, "third_prev_date", [f"{s}._txn" for s in back], evidence)
+    return found.where(F.col("_hop") | F.col("_ladder")).select(*HIT_COLUMNS, F.explode(F.array_compact(F.array(
+        F.when(F.col("_hop"), hop), F.when(F.col("_ladder"), ladder)))).alias("_hit")).select(*HIT_COLUMNS, "_hit.*")
 
 
 def fraud_amount_ladder(txns: DataFrame, owners: DataFrame, direction: str = "rising",
@@ -279,9 +317,12 @@ def fraud_report(txns: DataFrame, owners: DataFrame, terminals: DataFrame, black
                  split_rows: int = DEFAULT_SPLIT_ROWS, blacklist_when: str = "on_or_before",
                  ladder_direction: str = "rising") -> DataFrame:
     """All five rules' hits for the given batches, a bag union stamped with each run time."""
+    from cardscreen.plans.store import materialize
+
     rows = screening_rows(txns)
-    card_days = card_day_firsts(rows)
-    hits = sequence_hits(rows, terminals, split_rows, direction=ladder_direction).join(
+    # Written once: the owner rules and the search for large groups all need just these.
+    card_days = materialize(card_day_firsts(rows), "card-days")
+    hits = sequence_hits(rows, terminals, split_rows, direction=ladder_direction, card_days=card_days).join(
         card_identity(owners), "card_num", "left")
     parts = [
         fraud_expired_passport(card_days, owners),

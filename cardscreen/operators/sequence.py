@@ -42,26 +42,33 @@ def hot_groups(df: DataFrame, group_cols: list[str], time_col: str,
     cross the network. Slices are equal spans of time; their width targets
     ``split_rows`` rows each.
     """
+    return wide_groups(df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1")), group_cols, split_rows)
+
+
+def wide_groups(stats: DataFrame, group_cols: list[str], split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """The same from the groups' row counts ``_n`` and first and last times ``_t0`` and ``_t1``."""
     span = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col("_t1"))
-    stats = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_t0"), F.max(time_col).alias("_t1"))
     return stats.where(F.col("_n") > F.lit(split_rows)).select(
         *group_cols, "_t0",
         F.greatest(F.lit(1).cast("long"),
                    (span.cast("double") * split_rows / F.col("_n")).cast("long")).alias("_width"))
 
 
-def split_hot_groups(df: DataFrame, group_cols: list[str], time_col: str,
-                     split_rows: int = DEFAULT_SPLIT_ROWS) -> tuple[DataFrame, bool]:
+def split_hot_groups(df: DataFrame, group_cols: list[str], time_col: str, split_rows: int = DEFAULT_SPLIT_ROWS,
+                     hot_df: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Tag rows with time slices; also say whether any group needed splitting.
 
+    ``hot_df`` gives the groups to split if they are known (see :func:`wide_groups`).
+
     The hot-group table is brought to the driver (at most ``N / split_rows``
     rows) and broadcast back, so the tagging does not recompute the counts.
     When no group is hot, every row gets slice 0 and windows can skip the
     carry step altogether.
     """
     spark = df.sparkSession
-    hot_df = hot_groups(df, group_cols, time_col, split_rows)
+    if hot_df is None:
+        hot_df = hot_groups(df, group_cols, time_col, split_rows)
     hot = hot_df.collect()
     if not hot:
         return df.select("*", F.lit(0).cast("long").alias(SLICE), F.lit(False).alias(HOT)), False

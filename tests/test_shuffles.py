@@ -48,6 +48,12 @@ def test_both_sequence_rules_run_on_one_shuffle(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(file_name", plan(hits).split("== Initial Plan ==")[-1])) == 1
 
 
+def test_both_sequence_rules_sort_a_cards_rows_twice(spark):
+    rows = rules.screening_rows(screening(spark, [("1", at(0), 1, "c", "PAYMENT", "REJECT", "t1", at(0).date())]))
+    hits = rules.sequence_hits(rows, terminal_history(spark, [("t1", "A")]))
+    assert len(re.findall(r"Sort \[[^\]]*transaction_date", plan(hits))) == 2
+
+
 def test_numbering_does_not_move_the_rows(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         numbered, counts = L.assign_dense_ids(spark.range(20).select((F.col("id") % 2).alias("g")), "g")
