@@ -83,5 +83,11 @@ class Inputs:
         return self.table("txn_files")
 
     def lines_of(self, files: list[str]) -> DataFrame:
-        """The delivered lines of the files with these names."""
-        return self.txn_lines.where(F.col("file_name").isin(files))
+        """The delivered lines of the files with these names.
+
+        Only the stored files that hold some of them are read, so Spark deals just these
+        lines to its tasks; of the whole table's splits, few would have any.
+        """
+        lines = self.txn_lines.where(F.col("file_name").isin(files))
+        stored = [r[0] for r in lines.select("_metadata.file_path").distinct().collect()]
+        return lines.where(F.col("_metadata.file_path").isin(stored))

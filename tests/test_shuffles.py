@@ -14,6 +14,7 @@ from cardscreen.operators import ledger as L
 from cardscreen.operators import rules
 from cardscreen.plans.store import materialize
 from cardscreen.sources.delimited import stream_transaction_lines
+from cardscreen.sources.tables import Inputs
 from cardscreen.streaming.feeds import DeliveredInputs
 
 FIRST, SECOND = "transactions_01012024.txt", "transactions_02012024.txt"
@@ -113,6 +114,14 @@ def test_an_arrived_text_file_is_read_by_several_tasks(spark, tmp_path):
         assert {r.file_name for r in rows.select("file_name").distinct().collect()} == {FIRST}
 
 
+def test_all_tasks_read_a_days_lines_from_the_table(spark, tmp_path):
+    for name, text in ((FIRST, "longer than those of the other day"), (SECOND, "t")):
+        rows = [(str(i), "2024-01-01 10:00:00", "1", "c", "PAYMENT", "SUCCESS", text, name) for i in range(80)]
+        lines(spark, rows).repartition(8).write.mode("append").parquet(str(tmp_path / "txn_files.parquet"))
+    found = Inputs(spark, str(tmp_path)).lines_of([FIRST])
+    assert found.select(F.spark_partition_id()).distinct().count() == 4 and found.count() == 80
+
+
 def test_a_streamed_text_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
     def streamed(name: str, terminal: str) -> tuple[int, int, set[str]]:
         folder, seen = tmp_path / name, []
