@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +77,11 @@ def backfill_rerun(spark: SparkSession, folder: str, first: dt.date | None = Non
     parts of the range replace those of the original run.
     """
     inputs = Inputs(spark, folder)
-    original = DailyJob(spark, inputs)
-    original.run(through=last)
-    rebuilt = DailyJob(spark, inputs)
-    rebuilt.run(through=last)
+    original, rebuilt = DailyJob(spark, inputs), DailyJob(spark, inputs)
+    # Neither run reads what the other stores, so each can use the cores that the other leaves idle.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for run in [pool.submit(job.run, through=last) for job in (original, rebuilt)]:
+            run.result()
     days = [d for d in rebuilt.committed_days() if first is None or d >= first.isoformat()]
     for d in days:
         original.report.write(rebuilt.report.read([d]), d)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import contextmanager
+from threading import Barrier
 
 from builders import at, lines, screening, terminal_history
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from cardscreen import schemas
 from cardscreen.functions import file_day
 from cardscreen.operators import ledger as L
 from cardscreen.operators import rules
+from cardscreen.plans.daily import DailyJob
+from cardscreen.plans.daily_jobs import backfill_rerun
 from cardscreen.plans.store import materialize
 from cardscreen.sources.delimited import stream_transaction_lines
 from cardscreen.sources.tables import Inputs
@@ -55,6 +58,12 @@ def test_both_sequence_rules_sort_a_cards_rows_twice(spark):
     assert len(re.findall(r"Sort \[[^\]]*transaction_date", plan(hits))) == 2
 
 
+def test_a_backfill_runs_side_by_side_with_the_run_it_replaces(spark, small, monkeypatch):
+    both = Barrier(2, timeout=30)
+    monkeypatch.setattr(DailyJob, "run", lambda self, through=None: both.wait())
+    assert backfill_rerun(spark, small).count() == 0
+
+
 def test_numbering_does_not_move_the_rows(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         numbered, counts = L.assign_dense_ids(spark.range(20).select((F.col("id") % 2).alias("g")), "g")
