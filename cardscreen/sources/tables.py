@@ -8,6 +8,7 @@ job does not use straight at the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,5 +90,8 @@ class Inputs:
         lines to its tasks; of the whole table's splits, few would have any.
         """
         lines = self.txn_lines.where(F.col("file_name").isin(files))
-        stored = [r[0] for r in lines.select("_metadata.file_path").distinct().collect()]
-        return lines.where(F.col("_metadata.file_path").isin(stored))
+        try:
+            places = lines.select("_metadata.file_path")
+        except AnalysisException:  # These lines don't come straight from stored files.
+            return lines
+        return lines.where(F.col("_metadata.file_path").isin([r[0] for r in places.distinct().collect()]))
